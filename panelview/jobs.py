@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelview.plans import enrichment, loaders
+from panelview.plans import audience, enrichment, loaders
 from panelview.sources.tables import Feeds
 
 
@@ -85,3 +85,123 @@ def join_panel_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
 def statement_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Start, end and minutes of every statement line."""
     return enrichment.statement_times(Inputs(spark, tables_dir).feeds.statements)
+
+
+def _enriched(spark: SparkSession, tables_dir: str, *carry: str) -> DataFrame:
+    return Inputs(spark, tables_dir).enriched(carry=carry)
+
+
+def _person_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inputs = Inputs(spark, tables_dir)
+    return audience.person_daily_viewing(inputs.panel(), inputs.statements())
+
+
+def channel_daily_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily audience per channel name."""
+    return audience.channel_daily_audience(_enriched(spark, tables_dir))
+
+
+def channel_daily_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily share of weighted minutes per channel."""
+    return audience.channel_daily_share(_enriched(spark, tables_dir))
+
+
+def channel_daily_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily reach per channel, counted and weighted."""
+    return audience.channel_daily_reach(_enriched(spark, tables_dir))
+
+
+def hourly_channel_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted minutes per clock hour and channel."""
+    return audience.hourly_channel_audience(_enriched(spark, tables_dir))
+
+
+def minute_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted audience per minute and channel."""
+    return audience.minute_audience(_enriched(spark, tables_dir))
+
+
+def person_daily_viewing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Viewing per panel person and day, non-viewers included."""
+    return _person_days(spark, tables_dir)
+
+
+def daily_viewing_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily weighted average viewing minutes per individual."""
+    return audience.daily_viewing_time(_person_days(spark, tables_dir))
+
+
+def audience_by_demographic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily channel audience by sex and age class."""
+    return audience.audience_by_demographic(_enriched(spark, tables_dir, "SESSO", "ETA11"))
+
+
+def regional_channel_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly channel shares within each region."""
+    return audience.regional_channel_share(_enriched(spark, tables_dir, "REGIONE"))
+
+
+def household_daily_viewing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per household and day: members, guests, viewers and minutes."""
+    inputs = Inputs(spark, tables_dir)
+    return audience.household_daily_viewing(inputs.panel(), inputs.enriched(carry=("PANEL", "PRG", "TIPO")))
+
+
+def timeshift_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily live and time-shifted split per channel."""
+    return audience.timeshift_share(_enriched(spark, tables_dir, "TIPO_STM"))
+
+
+def ott_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily volume and share of OTT viewing."""
+    return audience.ott_daily_summary(_enriched(spark, tables_dir))
+
+
+def top_channels_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten channels with the most weighted minutes each day."""
+    return audience.top_channels_daily(_enriched(spark, tables_dir))
+
+
+def channel_monthly_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly weighted minutes, share and rank per channel."""
+    return audience.channel_monthly_ranking(_enriched(spark, tables_dir))
+
+
+def channel_share_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month change of channel shares."""
+    return audience.channel_share_change(audience.channel_monthly_ranking(_enriched(spark, tables_dir)))
+
+
+def unmapped_channel_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly viewing of codes no override or registry names."""
+    return audience.unmapped_channel_codes(_enriched(spark, tables_dir))
+
+
+def channel_resolution_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly split of viewing by where the channel name came from."""
+    return audience.channel_resolution_summary(_enriched(spark, tables_dir, "NAME_SOURCE"))
+
+
+def reach_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly distribution of days viewed per channel."""
+    return audience.reach_frequency(_enriched(spark, tables_dir))
+
+
+def cumulative_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channel reach accumulated from the first of the month."""
+    return audience.cumulative_reach(_enriched(spark, tables_dir))
+
+
+def viewing_time_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily decile cut points of minutes viewed per person."""
+    return audience.viewing_time_deciles(_person_days(spark, tables_dir))
+
+
+def approx_viewing_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate daily median and 90th percentile of minutes among viewers."""
+    return audience.approx_viewing_time_quantiles(_person_days(spark, tables_dir))
+
+
+def approx_channel_monthly_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate monthly distinct viewers per channel."""
+    return audience.approx_channel_monthly_reach(_enriched(spark, tables_dir))

@@ -3,7 +3,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-from collections import Counter
 
 import duckdb
 import pytest
@@ -40,10 +39,6 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def normalize(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return float(f"{value:.9g}")
     if isinstance(value, dt.datetime) and value.tzinfo is not None:
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if hasattr(value, "item") and not isinstance(value, (str, bytes)):
@@ -51,23 +46,26 @@ def normalize(value):
     return value
 
 
-def rows_of(records) -> Counter:
-    return Counter(tuple(normalize(v) for v in r) for r in records)
+def sort_key(row):
+    return tuple((v is None, "" if v is None else (round(v, 6) if isinstance(v, float) else v)) for v in row)
+
+
+def close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def assert_same_rows(spark_df, sql: str, folder: str, columns: list[str] | None = None):
-    """The DataFrame and the SQL statement give the same multiset of rows (floats to 9 digits)."""
+    """The DataFrame and the SQL statement give the same multiset of rows (doubles to 1e-9 relative)."""
     cols = columns or spark_df.columns
-    got = rows_of(spark_df.select(*cols).collect())
-    con = duck(folder)
-    rel = con.sql(sql)
-    want_cols = [c for c in rel.columns]
-    assert [c.lower() for c in want_cols] == [c.lower() for c in cols], (want_cols, cols)
-    want = rows_of(rel.fetchall())
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}"
-    )
-    return sum(got.values())
+    got = sorted((tuple(normalize(v) for v in r) for r in spark_df.select(*cols).collect()), key=sort_key)
+    rel = duck(folder).sql(sql)
+    assert [c.lower() for c in rel.columns] == [c.lower() for c in cols], (rel.columns, cols)
+    want = sorted((tuple(normalize(v) for v in r) for r in rel.fetchall()), key=sort_key)
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    for g, w in zip(got, want):
+        assert all(close(x, y) for x, y in zip(g, w)), f"row {g} differs from expected {w}"
+    return len(got)
