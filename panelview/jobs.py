@@ -8,11 +8,16 @@ without collecting it.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelview.plans import audience, enrichment, loaders
+from panelview.plans import audience, enrichment, flows, loaders, quality, stores
+from panelview.plans import panel as panel_plans
+from panelview.session import store_path
+from panelview.sources.layouts import FEED_END, FEED_START, STATEMENT_DATA_COLUMNS
 from panelview.sources.tables import Feeds
 
 
@@ -205,3 +210,163 @@ def approx_viewing_time_quantiles(spark: SparkSession, tables_dir: str) -> DataF
 def approx_channel_monthly_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate monthly distinct viewers per channel."""
     return audience.approx_channel_monthly_reach(_enriched(spark, tables_dir))
+
+
+def expand_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per panel person and day of their tenure."""
+    return panel_plans.expand_days(Inputs(spark, tables_dir).panel())
+
+
+def expand_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per panel person and month of their tenure."""
+    return panel_plans.expand_months(Inputs(spark, tables_dir).panel())
+
+
+def panel_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days of a person's tenure without a panel row."""
+    return panel_plans.panel_missing_days(Inputs(spark, tables_dir).panel())
+
+
+def panel_membership_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Continuous membership spells of individuals."""
+    return panel_plans.panel_membership_spells(Inputs(spark, tables_dir).panel())
+
+
+def panel_daily_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily persons and represented population by person type."""
+    return panel_plans.panel_daily_universe(Inputs(spark, tables_dir).panel())
+
+
+def panel_file_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header layout of each panel file."""
+    return panel_plans.panel_file_layouts(Inputs(spark, tables_dir).feeds.panel)
+
+
+def statement_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each statement line with the first reason it is dropped; writes clean and quarantine tables."""
+    inputs = Inputs(spark, tables_dir)
+    checked = quality.statement_checks(inputs.feeds.statements, inputs.panel())
+    folder = store_path(spark, "statement_validation", tables_dir)
+    saved = stores.write_checked(spark, checked, folder, "DROP_REASON", clean=True)
+    return saved.select("src_file", "line_no", "DROP_REASON")
+
+
+def panel_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each panel line with its first issue; writes a quarantine table of flagged lines."""
+    checked = quality.panel_checks(Inputs(spark, tables_dir).feeds.panel)
+    folder = store_path(spark, "panel_validation", tables_dir)
+    saved = stores.write_checked(spark, checked, folder, "ISSUE", clean=False)
+    return saved.select("src_file", "line_no", "ISSUE")
+
+
+def duplicate_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statements delivered more than once."""
+    return quality.duplicate_statements(Inputs(spark, tables_dir).feeds.statements, STATEMENT_DATA_COLUMNS)
+
+
+def late_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statements filed in a later month than their broadcast day."""
+    return quality.late_statements(Inputs(spark, tables_dir).feeds.statements)
+
+
+def delivery_lag_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last landing time per feed and day."""
+    feeds = Inputs(spark, tables_dir).feeds
+    return quality.delivery_lag_daily(feeds.panel, feeds.statements)
+
+
+def class_lookup_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class codes the day's lookup does not describe."""
+    return quality.class_lookup_gaps(Inputs(spark, tables_dir).statements())
+
+
+def registry_line_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry lines that break the fixed-width layout."""
+    return quality.registry_line_issues(Inputs(spark, tables_dir).feeds.registry_lines)
+
+
+def channel_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every name of every channel code per registry root."""
+    lines = Inputs(spark, tables_dir).feeds.registry_lines
+    return quality.channel_name_history(loaders.registry_lines_in_range(lines, FEED_START, FEED_END))
+
+
+def channel_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes with several names in one month."""
+    lines = Inputs(spark, tables_dir).feeds.registry_lines
+    return quality.channel_name_conflicts(loaders.registry_lines_in_range(lines, FEED_START, FEED_END))
+
+
+def overlapping_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overlapping statement pairs of one person on one day."""
+    inputs = Inputs(spark, tables_dir)
+    checked = quality.statement_checks(inputs.feeds.statements, inputs.panel())
+    accepted = checked.where(F.col("DROP_REASON").isNull()).select("src_file", "line_no", "data", "panel", "prg")
+    times = enrichment.statement_times(inputs.feeds.statements)
+    return quality.overlapping_statements(accepted.join(times, ["src_file", "line_no"]))
+
+
+def viewing_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Continuous viewing sessions per person and channel."""
+    return flows.viewing_sessions(_enriched(spark, tables_dir))
+
+
+def channel_switches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily channel-to-channel switches."""
+    return flows.channel_switches(_enriched(spark, tables_dir))
+
+
+def audience_duplication(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly audience overlap of channel pairs."""
+    return flows.audience_duplication(_enriched(spark, tables_dir))
+
+
+def channel_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long-run attention share of each channel in the switching flow."""
+    return flows.channel_flow_rank(flows.channel_switches(_enriched(spark, tables_dir)))
+
+
+def enriched_viewing_build(spark: SparkSession, tables_dir: str, start: dt.date = FEED_START,
+                           end: dt.date = FEED_END) -> DataFrame:
+    """Build (or resume) the stored enriched table by month for a range and return the stored table."""
+    inputs = Inputs(spark, tables_dir)
+    table = store_path(spark, "enriched_viewing", tables_dir)
+
+    def compute() -> DataFrame:
+        return enrichment.enrich_viewing(
+            loaders.load_panel(inputs.feeds.panel, start, end),
+            loaders.load_statements(inputs.feeds.statements, inputs.feeds.viewing_classes,
+                                    inputs.feeds.device_classes, start, end),
+            loaders.load_channels(inputs.feeds.registry_lines, start, end),
+            inputs.mapping(),
+        )
+
+    stores.build_monthly_table(spark, table, stores.scope_of(tables_dir, start, end), start, end, compute)
+    return stores.read_monthly_table(spark, table, enrichment.ENRICHED_SCHEMA)
+
+
+def channel_dictionary_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge registry months one at a time into a stored dictionary and return it."""
+    lines = Inputs(spark, tables_dir).feeds.registry_lines
+    table = store_path(spark, "channel_dictionary", tables_dir)
+
+    def month_names(y: int, m: int) -> DataFrame:
+        first, last = stores.month_day_bounds(y, m)
+        return loaders.load_channels(lines, dt.date(y, m, 1), dt.date(y, m, int(last[-2:])))
+
+    merged = stores.merge_dictionary_months(spark, table, tables_dir, FEED_START, FEED_END, month_names)
+    return merged.select("EMITTENTE_CODE", "CHANNEL")
+
+
+def panel_member_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge each month's panel into a stored attribute history and return it."""
+    feed = Inputs(spark, tables_dir).feeds.panel
+    table = store_path(spark, "member_history", tables_dir)
+    rows = stores.member_rows(loaders.load_panel_lines(feed))
+
+    def month_rows(y: int, m: int) -> DataFrame:
+        first, last = stores.month_day_bounds(y, m)
+        return rows.where(F.col("DATA").between(first, last))
+
+    history = stores.merge_history_months(spark, table, tables_dir, FEED_START, FEED_END, month_rows)
+    return stores.history_output(history)

@@ -363,7 +363,7 @@ def approx_channel_monthly_reach(enriched: DataFrame, rsd: float = 0.01) -> Data
 
 
 # Reference statements (DuckDB) over the whole span, person types I and G.
-def _on_enriched(body: str, ctes: str = "") -> str:
+def on_enriched_sql(body: str, ctes: str = "") -> str:
     """A statement over the enriched rows ``E`` (and ``EM``, with YEAR and MONTH), plus extra CTEs."""
     extra = f",\n{ctes}" if ctes else ""
     return (
@@ -372,20 +372,20 @@ def _on_enriched(body: str, ctes: str = "") -> str:
     )
 
 
-CHANNEL_DAILY_AUDIENCE_SQL = _on_enriched("""
+CHANNEL_DAILY_AUDIENCE_SQL = on_enriched_sql("""
 SELECT DATA, CANALE, count(*) AS ROWS, count(DISTINCT PANEL_PRG) AS PERSONS,
        CAST(sum(DURATA_LIVE) AS BIGINT) AS MINUTES, sum(ASCOLTO_SPIEGATO) AS WEIGHTED_MINUTES
 FROM E GROUP BY DATA, CANALE
 """)
 
-CHANNEL_DAILY_SHARE_SQL = _on_enriched("""
+CHANNEL_DAILY_SHARE_SQL = on_enriched_sql("""
 SELECT G.DATA, G.CANALE, G.W AS WEIGHTED_MINUTES, CASE WHEN T.TOT <> 0 THEN G.W / T.TOT END AS SHARE
 FROM (SELECT DATA, CANALE, sum(ASCOLTO_SPIEGATO) AS W FROM E GROUP BY DATA, CANALE) G
 JOIN (SELECT DATA, sum(ASCOLTO_SPIEGATO) AS TOT FROM E GROUP BY DATA) T USING (DATA)
 WHERE G.CANALE IS NOT NULL
 """)
 
-CHANNEL_DAILY_REACH_SQL = _on_enriched("""
+CHANNEL_DAILY_REACH_SQL = on_enriched_sql("""
 SELECT R.DATA, R.CANALE, count(*) AS REACH_PERSONS, sum(W.W) AS REACH_WEIGHTED
 FROM (SELECT DISTINCT DATA, CANALE, PANEL_PRG FROM E
       WHERE PANEL_PRG IS NOT NULL AND CANALE IS NOT NULL AND DURATA_LIVE > 0) R
@@ -397,7 +397,7 @@ GROUP BY R.DATA, R.CANALE
 _TIMED = "CANALE IS NOT NULL AND INI_STM_ts IS NOT NULL AND END_STM_ts IS NOT NULL AND FAT_EXP IS NOT NULL " \
          "AND DURATA_LIVE > 0"
 
-HOURLY_CHANNEL_AUDIENCE_SQL = _on_enriched(f"""
+HOURLY_CHANNEL_AUDIENCE_SQL = on_enriched_sql(f"""
 SELECT HOUR, CANALE, sum(AMOUNT) AS WEIGHTED_MINUTES, count(*) AS VIEWINGS FROM (
   SELECT H.HOUR, CANALE,
          FAT_EXP * (epoch(least(END_STM_ts, H.HOUR + INTERVAL 1 HOUR)) - epoch(greatest(INI_STM_ts, H.HOUR))) / 60.0
@@ -409,7 +409,7 @@ SELECT HOUR, CANALE, sum(AMOUNT) AS WEIGHTED_MINUTES, count(*) AS VIEWINGS FROM
 ) WHERE AMOUNT > 0 GROUP BY HOUR, CANALE
 """)
 
-MINUTE_AUDIENCE_SQL = _on_enriched(f"""
+MINUTE_AUDIENCE_SQL = on_enriched_sql(f"""
 SELECT MINUTE, CANALE, sum(FAT_EXP) AS AUDIENCE, count(*) AS VIEWINGS FROM (
   SELECT unnest(generate_series(INI_STM_ts, END_STM_ts - INTERVAL 1 MINUTE, INTERVAL 1 MINUTE)) AS MINUTE,
          CANALE, FAT_EXP
@@ -441,12 +441,12 @@ SELECT DATA, count(*) AS PERSONS, sum(WEIGHT) AS UNIVERSE, count(*) FILTER (WHER
 FROM PDV WHERE TIPO = 'I' AND WEIGHT IS NOT NULL GROUP BY DATA
 """
 
-AUDIENCE_BY_DEMOGRAPHIC_SQL = _on_enriched("""
+AUDIENCE_BY_DEMOGRAPHIC_SQL = on_enriched_sql("""
 SELECT DATA, CANALE, SESSO, ETA11, sum(ASCOLTO_SPIEGATO) AS WEIGHTED_MINUTES, count(DISTINCT PANEL_PRG) AS PERSONS
 FROM E GROUP BY DATA, CANALE, SESSO, ETA11
 """)
 
-REGIONAL_CHANNEL_SHARE_SQL = _on_enriched("""
+REGIONAL_CHANNEL_SHARE_SQL = on_enriched_sql("""
 SELECT G.YEAR, G.MONTH, G.REGIONE, G.CANALE, G.W AS WEIGHTED_MINUTES,
        CASE WHEN T.TOT <> 0 THEN G.W / T.TOT END AS SHARE
 FROM (SELECT YEAR, MONTH, REGIONE, CANALE, sum(ASCOLTO_SPIEGATO) AS W FROM EM GROUP BY ALL) G
@@ -455,7 +455,7 @@ JOIN (SELECT YEAR, MONTH, REGIONE, sum(ASCOLTO_SPIEGATO) AS TOT FROM EM GROUP BY
 WHERE G.CANALE IS NOT NULL
 """)
 
-HOUSEHOLD_DAILY_VIEWING_SQL = _on_enriched("""
+HOUSEHOLD_DAILY_VIEWING_SQL = on_enriched_sql("""
 SELECT H.DATA, H.PANEL, H.MEMBERS, H.GUESTS, coalesce(V.VIEWERS, 0) AS VIEWERS, coalesce(V.MINUTES, 0) AS MINUTES,
        coalesce(V.GUEST_MINUTES, 0) AS GUEST_MINUTES
 FROM (SELECT DATA, PANEL, count(DISTINCT CASE WHEN TIPO = 'I' THEN PRG END) AS MEMBERS,
@@ -467,7 +467,7 @@ LEFT JOIN (SELECT DATA, PANEL, count(DISTINCT CASE WHEN DURATA_LIVE > 0 THEN PRG
            FROM E GROUP BY DATA, PANEL) V USING (DATA, PANEL)
 """)
 
-TIMESHIFT_SHARE_SQL = _on_enriched("""
+TIMESHIFT_SHARE_SQL = on_enriched_sql("""
 SELECT DATA, CANALE, L AS LIVE_WEIGHTED_MINUTES, V AS SHIFTED_WEIGHTED_MINUTES,
        CASE WHEN L + V <> 0 THEN V / (L + V) END AS SHIFTED_SHARE
 FROM (SELECT DATA, CANALE,
@@ -476,14 +476,14 @@ FROM (SELECT DATA, CANALE,
       FROM E WHERE CANALE IS NOT NULL GROUP BY DATA, CANALE)
 """)
 
-OTT_DAILY_SUMMARY_SQL = _on_enriched("""
+OTT_DAILY_SUMMARY_SQL = on_enriched_sql("""
 SELECT DATA, ROWS, OTT_ROWS, OTT_W AS OTT_WEIGHTED_MINUTES, CASE WHEN ALLW <> 0 THEN OTT_W / ALLW END AS OTT_SHARE
 FROM (SELECT DATA, count(*) AS ROWS, count(*) FILTER (WHERE OTT = 'y') AS OTT_ROWS,
              coalesce(sum(CASE WHEN OTT = 'y' THEN ASCOLTO_SPIEGATO END), 0.0) AS OTT_W, sum(ASCOLTO_SPIEGATO) AS ALLW
       FROM E GROUP BY DATA)
 """)
 
-TOP_CHANNELS_DAILY_SQL = _on_enriched("""
+TOP_CHANNELS_DAILY_SQL = on_enriched_sql("""
 SELECT DATA, CAST(RANK AS INTEGER) AS RANK, CANALE, W AS WEIGHTED_MINUTES FROM (
   SELECT DATA, CANALE, W, row_number() OVER (PARTITION BY DATA ORDER BY W DESC, CANALE ASC) AS RANK
   FROM (SELECT DATA, CANALE, sum(ASCOLTO_SPIEGATO) AS W FROM E WHERE CANALE IS NOT NULL GROUP BY DATA, CANALE)
@@ -499,20 +499,20 @@ _RANKING_BODY = """RK AS (
   WHERE G.W IS NOT NULL
 )"""
 
-CHANNEL_MONTHLY_RANKING_SQL = _on_enriched("SELECT * FROM RK", _RANKING_BODY)
+CHANNEL_MONTHLY_RANKING_SQL = on_enriched_sql("SELECT * FROM RK", _RANKING_BODY)
 
-CHANNEL_SHARE_CHANGE_SQL = _on_enriched("""
+CHANNEL_SHARE_CHANGE_SQL = on_enriched_sql("""
 SELECT C.YEAR, C.MONTH, C.CANALE, C.SHARE, P.SHARE AS PREV_SHARE, C.SHARE - P.SHARE AS CHANGE
 FROM RK C LEFT JOIN RK P ON C.CANALE = P.CANALE AND C.YEAR * 12 + C.MONTH = P.YEAR * 12 + P.MONTH + 1
 """, _RANKING_BODY)
 
-UNMAPPED_CHANNEL_CODES_SQL = _on_enriched("""
+UNMAPPED_CHANNEL_CODES_SQL = on_enriched_sql("""
 SELECT YEAR, MONTH, EMITTENTE, count(*) AS ROWS, CAST(sum(DURATA_LIVE) AS BIGINT) AS MINUTES,
        sum(ASCOLTO_SPIEGATO) AS WEIGHTED_MINUTES
 FROM EM WHERE CANALE = 'ALTRO' GROUP BY YEAR, MONTH, EMITTENTE
 """)
 
-CHANNEL_RESOLUTION_SUMMARY_SQL = _on_enriched("""
+CHANNEL_RESOLUTION_SUMMARY_SQL = on_enriched_sql("""
 SELECT YEAR, MONTH, NAME_SOURCE AS SOURCE, count(*) AS ROWS, sum(ASCOLTO_SPIEGATO) AS WEIGHTED_MINUTES
 FROM EM GROUP BY YEAR, MONTH, NAME_SOURCE
 """)
@@ -520,13 +520,13 @@ FROM EM GROUP BY YEAR, MONTH, NAME_SOURCE
 _REACHED = """RCH AS (SELECT DISTINCT DATA, YEAR, MONTH, CANALE, PANEL_PRG FROM EM
         WHERE CANALE IS NOT NULL AND PANEL_PRG IS NOT NULL AND DURATA_LIVE > 0)"""
 
-REACH_FREQUENCY_SQL = _on_enriched("""
+REACH_FREQUENCY_SQL = on_enriched_sql("""
 SELECT YEAR, MONTH, CANALE, DAYS_VIEWED, count(*) AS PERSONS
 FROM (SELECT YEAR, MONTH, CANALE, PANEL_PRG, CAST(count(*) AS INTEGER) AS DAYS_VIEWED FROM RCH GROUP BY ALL)
 GROUP BY ALL
 """, _REACHED)
 
-CUMULATIVE_REACH_SQL = _on_enriched("""
+CUMULATIVE_REACH_SQL = on_enriched_sql("""
 SELECT D.DATA, R.CANALE, count(DISTINCT R.PANEL_PRG) AS CUMULATIVE_PERSONS
 FROM (SELECT DISTINCT DATA, YEAR, MONTH FROM EM) D
 JOIN RCH R ON R.YEAR = D.YEAR AND R.MONTH = D.MONTH AND R.DATA <= D.DATA

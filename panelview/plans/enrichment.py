@@ -13,6 +13,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DoubleType,
+    IntegerType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from panelview.functions.clocks import broadcast_start, parse_minutes, viewing_end
 from panelview.functions.codes import person_key
@@ -35,6 +43,13 @@ ENRICHED_COLUMNS = (
     "INI_STM_ts", "END_STM_ts", "DURATA_LIVE", "ASCOLTO_SPIEGATO", "OTT",
 )
 
+_TYPES = {"FAT_EXP": DoubleType(), "INI_STM_ts": TimestampNTZType(), "END_STM_ts": TimestampNTZType(),
+          "DURATA_LIVE": IntegerType(), "ASCOLTO_SPIEGATO": DoubleType(), "YEAR": IntegerType(),
+          "MONTH": IntegerType()}
+# Schema of the stored enriched table: the fifteen columns plus YEAR and MONTH of DATA.
+ENRICHED_SCHEMA = StructType([StructField(c, _TYPES.get(c, StringType()), True)
+                              for c in (*ENRICHED_COLUMNS, "YEAR", "MONTH")])
+
 # Where a viewing's channel name came from.
 NAME_FROM_OVERRIDE = "override"
 NAME_FROM_REGISTRY = "registry"

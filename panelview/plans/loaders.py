@@ -40,18 +40,26 @@ from panelview.sources.layouts import (
 
 
 def load_panel(panel_feed: DataFrame, start: dt.date = FEED_START, end: dt.date = FEED_END,
-               types: str | Sequence[str] = DEFAULT_PERSON_TYPES, check_months: bool = True) -> DataFrame:
+               types: str | Sequence[str] = DEFAULT_PERSON_TYPES, check_months: bool = True,
+               keep: Sequence[str] = ()) -> DataFrame:
     """The twenty-column daily panel for a day range and person types.
 
     Reads the file months the range touches, keeps real days in the range and
     the given person types, and fills each column from whichever header
-    spelling the row's file used. Repeated rows stay.
+    spelling the row's file used. Repeated rows stay. ``keep`` appends landed
+    columns such as ``src_file`` and ``line_no``.
     """
     months = panel_feed.where(in_file_months(start, end))
     if check_months:
         require_months(months, start, end, "panel")
     rows = filter_person_type(filter_date_range(months, start, end), types)
-    return rows.select(*conformed_panel_columns(rows))
+    return rows.select(*conformed_panel_columns(rows), *keep)
+
+
+def load_panel_lines(panel_feed: DataFrame, start: dt.date = FEED_START, end: dt.date = FEED_END,
+                     types: str | Sequence[str] = DEFAULT_PERSON_TYPES) -> DataFrame:
+    """The loaded panel with the file and line each row came from."""
+    return load_panel(panel_feed, start, end, types, keep=("src_file", "line_no"))
 
 
 def load_classes(class_feed: DataFrame, kind: str, start: dt.date = FEED_START,
