@@ -242,19 +242,19 @@ def panel_file_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return panel_plans.panel_file_layouts(Inputs(spark, tables_dir).feeds.panel)
 
 
-def statement_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def statement_validation(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Each statement line with the first reason it is dropped; writes clean and quarantine tables."""
     inputs = Inputs(spark, tables_dir)
     checked = quality.statement_checks(inputs.feeds.statements, inputs.panel())
-    folder = store_path(spark, "statement_validation", tables_dir)
+    folder = store_path(spark, "statement_validation", tables_dir, store_root)
     saved = stores.write_checked(spark, checked, folder, "DROP_REASON", clean=True)
     return saved.select("src_file", "line_no", "DROP_REASON")
 
 
-def panel_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def panel_validation(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Each panel line with its first issue; writes a quarantine table of flagged lines."""
     checked = quality.panel_checks(Inputs(spark, tables_dir).feeds.panel)
-    folder = store_path(spark, "panel_validation", tables_dir)
+    folder = store_path(spark, "panel_validation", tables_dir, store_root)
     saved = stores.write_checked(spark, checked, folder, "ISSUE", clean=False)
     return saved.select("src_file", "line_no", "ISSUE")
 
@@ -327,10 +327,10 @@ def channel_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enriched_viewing_build(spark: SparkSession, tables_dir: str, start: dt.date = FEED_START,
-                           end: dt.date = FEED_END) -> DataFrame:
+                           end: dt.date = FEED_END, store_root: str | None = None) -> DataFrame:
     """Build (or resume) the stored enriched table by month for a range and return the stored table."""
     inputs = Inputs(spark, tables_dir)
-    table = store_path(spark, "enriched_viewing", tables_dir)
+    table = store_path(spark, "enriched_viewing", tables_dir, store_root)
 
     def compute() -> DataFrame:
         return enrichment.enrich_viewing(
@@ -345,10 +345,10 @@ def enriched_viewing_build(spark: SparkSession, tables_dir: str, start: dt.date
     return stores.read_monthly_table(spark, table, enrichment.ENRICHED_SCHEMA)
 
 
-def channel_dictionary_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+def channel_dictionary_merge(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Merge registry months one at a time into a stored dictionary and return it."""
     lines = Inputs(spark, tables_dir).feeds.registry_lines
-    table = store_path(spark, "channel_dictionary", tables_dir)
+    table = store_path(spark, "channel_dictionary", tables_dir, store_root)
 
     def month_names(y: int, m: int) -> DataFrame:
         first, last = stores.month_day_bounds(y, m)
@@ -358,10 +358,10 @@ def channel_dictionary_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged.select("EMITTENTE_CODE", "CHANNEL")
 
 
-def panel_member_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def panel_member_history(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Merge each month's panel into a stored attribute history and return it."""
     feed = Inputs(spark, tables_dir).feeds.panel
-    table = store_path(spark, "member_history", tables_dir)
+    table = store_path(spark, "member_history", tables_dir, store_root)
     rows = stores.member_rows(loaders.load_panel_lines(feed))
 
     def month_rows(y: int, m: int) -> DataFrame:

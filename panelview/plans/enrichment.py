@@ -221,3 +221,10 @@ SELECT P.*, S.TIPO_STM, S.EMITTENTE, S.ORAI_LIVE, S.DURATA_LIVE, S.TOTALE_EMITTE
        S.CLASSIFICAZIONE_DEVICE, S.DESCRIZIONE_CLASSIFICAZIONE_DEVICE, S.DESCRIZIONE_CLASSIFICAZIONE_ASCOLTO
 FROM P LEFT JOIN S ON P.DATA = S.DATA AND P.PANEL = S.PANEL AND P.PRG = S.PRG
 """
+
+ENRICHED_VIEWING_BUILD_SQL = f"""
+WITH {ENRICHED_WITH_SQL}
+SELECT {', '.join(ENRICHED_COLUMNS)}, CAST(substr(DATA, 1, 4) AS INTEGER) AS YEAR,
+       CAST(substr(DATA, 5, 2) AS INTEGER) AS MONTH
+FROM E
+"""

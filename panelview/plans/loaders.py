@@ -131,8 +131,8 @@ def load_channel_mapping(overrides: DataFrame) -> DataFrame:
 # Reference statements over the whole span (2018-10-01 to 2022-12-31), person types I and G.
 REAL_DAY_SQL = "(regexp_full_match({c}, '[0-9]{{8}}') AND try_strptime({c}, '%Y%m%d') IS NOT NULL)"
 
-LOAD_PANEL_SQL = f"""
-SELECT data AS DATA, panel AS PANEL, prg AS PRG, tipo AS TIPO,
+LOAD_PANEL_LINES_SQL = f"""
+SELECT src_file, line_no, data AS DATA, panel AS PANEL, prg AS PRG, tipo AS TIPO,
        coalesce(fat_exp, fat_dot_exp) AS FAT_EXP, cs AS CS, cse AS CSE, studi AS STUDI, sesso AS SESSO,
        coalesce(eta11, CASE WHEN year * 100 + month <= 201909 THEN eta12 END) AS ETA11,
        abbonato AS ABBONATO,
@@ -146,6 +146,8 @@ WHERE year * 100 + month BETWEEN 201810 AND 202212
   AND tipo IN ('I', 'G')
 """
 
+LOAD_PANEL_SQL = LOAD_PANEL_LINES_SQL.replace("SELECT src_file, line_no, data AS DATA,", "SELECT data AS DATA,")
+
 LOAD_VIEWING_CLASSES_SQL = """
 SELECT data AS DATA, codice AS CLASSIFICAZIONE_ASCOLTO, descrizione AS DESCRIZIONE_CLASSIFICAZIONE_ASCOLTO
 FROM viewing_class_days

@@ -54,7 +54,15 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def store_path(spark: SparkSession, kind: str, source: str) -> str:
-    """Folder of a stored table of ``kind`` built from the feeds at ``source``."""
+# Layout version of stored tables; a change of layout starts new stores beside the old ones.
+STORE_LAYOUT = "v2"
+
+
+def store_path(spark: SparkSession, kind: str, source: str, root: str | None = None) -> str:
+    """Folder of a stored table of ``kind`` built from the feeds at ``source``.
+
+    Stores live under ``root`` when given, else in the shared folder.
+    """
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{shared_folder(spark)}/panelview/{kind}/{tag}"
+    base = root.rstrip("/") if root else f"{shared_folder(spark)}/panelview"
+    return f"{base}/{STORE_LAYOUT}/{kind}/{tag}"

@@ -37,3 +37,19 @@ CASES = [
 def test_matches_sql(spark, folder, job, sql):
     d = tables_dir(folder)
     assert assert_same_rows(job(spark, d), sql, d) > 0
+
+
+STORE_CASES = [
+    (jobs.enriched_viewing_build, "enrichment.ENRICHED_VIEWING_BUILD_SQL"),
+    (jobs.channel_dictionary_merge, "loaders.LOAD_CHANNELS_SQL"),
+    (jobs.panel_member_history, "stores.PANEL_MEMBER_HISTORY_SQL"),
+]
+
+
+@pytest.mark.parametrize("job,sql_name", STORE_CASES, ids=[c[0].__name__ for c in STORE_CASES])
+def test_stores_match_one_pass_sql(spark, tmp_path, job, sql_name):
+    from panelview.plans import enrichment, loaders, stores
+
+    sql = eval(sql_name, {"enrichment": enrichment, "loaders": loaders, "stores": stores})
+    d = tables_dir("sf0.001")
+    assert assert_same_rows(job(spark, d, store_root=str(tmp_path)), sql, d) > 0
