@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, tables_dir
+from oracle import assert_same_rows, tables_dir
 from panelview import jobs
 from panelview.plans import audience as a
 
