@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelview.plans import audience, enrichment, flows, loaders, quality, stores
+from panelview.plans import audience, enrichment, flows, loaders, modeling, quality, stores
 from panelview.plans import panel as panel_plans
 from panelview.session import store_path
 from panelview.sources.layouts import FEED_END, FEED_START, STATEMENT_DATA_COLUMNS
@@ -370,3 +370,19 @@ def panel_member_history(spark: SparkSession, tables_dir: str, store_root: str |
 
     history = stores.merge_history_months(spark, table, tables_dir, FEED_START, FEED_END, month_rows)
     return stores.history_output(history)
+
+
+def viewer_age_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age-class predictions from monthly channel mix, with held-out persons marked."""
+    return modeling.viewer_age_model(_enriched(spark, tables_dir, "ETA11"))
+
+
+def viewer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segment of each person-month by channel mix."""
+    return modeling.viewer_segments(_enriched(spark, tables_dir))
+
+
+def channel_audience_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next week's weighted minutes per channel from its daily history."""
+    daily = audience.channel_daily_share(_enriched(spark, tables_dir))
+    return modeling.channel_audience_forecast(daily)
