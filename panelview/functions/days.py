@@ -12,17 +12,24 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DAY_PATTERN = "yyyyMMdd"
-
-
 def as_column(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def parse_day(day: str | Column) -> Column:
-    """The day as a ``date`` when it is exactly eight digits naming a real calendar day, else null."""
+    """The day as a ``date`` when it is exactly eight digits naming a real calendar day, else null.
+
+    Validated with integer arithmetic (month 1-12, day within the month's
+    length) rather than a date-pattern parser, which costs several times
+    more per row; ``20210431`` and ``2021-03-04`` give null.
+    """
     day = as_column(day)
-    return F.when(day.rlike("^[0-9]{8}$"), F.try_to_date(day, DAY_PATTERN))
+    y = F.substring(day, 1, 4).cast("int")
+    m = F.substring(day, 5, 2).cast("int")
+    d = F.substring(day, 7, 2).cast("int")
+    month_length = F.when(m.between(1, 12), F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1)))))
+    real = day.rlike("^[0-9]{8}$") & (d >= 1) & (d <= month_length)
+    return F.when(real, F.make_date(y, m, d))
 
 
 def is_real_day(day: str | Column) -> Column:
