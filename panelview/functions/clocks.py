@@ -28,8 +28,8 @@ def parse_minutes(text: str | Column) -> Column:
 def clock_offset_minutes(clock: str | Column) -> Column:
     """Minutes after the day's midnight for a four-digit ``HHmm`` clock, else null."""
     clock = as_column(clock)
-    hh = F.substring(clock, 1, 2).cast("int")
-    mm = F.substring(clock, 3, 2).cast("int")
+    hh = F.substring(clock, 1, 2).try_cast("int")
+    mm = F.substring(clock, 3, 2).try_cast("int")
     ok = clock.rlike("^[0-9]{4}$")
     return F.when(ok & (hh <= MAX_CLOCK_HOUR) & (mm <= 59), hh * 60 + mm)
 

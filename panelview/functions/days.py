@@ -24,9 +24,9 @@ def parse_day(day: str | Column) -> Column:
     more per row; ``20210431`` and ``2021-03-04`` give null.
     """
     day = as_column(day)
-    y = F.substring(day, 1, 4).cast("int")
-    m = F.substring(day, 5, 2).cast("int")
-    d = F.substring(day, 7, 2).cast("int")
+    y = F.substring(day, 1, 4).try_cast("int")
+    m = F.substring(day, 5, 2).try_cast("int")
+    d = F.substring(day, 7, 2).try_cast("int")
     month_length = F.when(m.between(1, 12), F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1)))))
     real = day.rlike("^[0-9]{8}$") & (d >= 1) & (d <= month_length)
     return F.when(real, F.make_date(y, m, d))
@@ -53,12 +53,12 @@ def day_in_range(day: str | Column, start: dt.date, end: dt.date) -> Column:
 
 def year_of(day: str | Column) -> Column:
     """Year of a valid ``yyyyMMdd`` day, as an int."""
-    return F.substring(as_column(day), 1, 4).cast("int")
+    return F.substring(as_column(day), 1, 4).try_cast("int")
 
 
 def month_of(day: str | Column) -> Column:
     """Month number (1-12) of a valid ``yyyyMMdd`` day, as an int."""
-    return F.substring(as_column(day), 5, 2).cast("int")
+    return F.substring(as_column(day), 5, 2).try_cast("int")
 
 
 def period_index(year: str | Column, month: str | Column) -> Column:
