@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from panelview.plans import audience, enrichment, flows, loaders, modeling, quality, stores
 from panelview.plans import panel as panel_plans
+from panelview.operators.channels import one_name_per_code
 from panelview.session import store_path
 from panelview.sources.layouts import FEED_END, FEED_START, STATEMENT_DATA_COLUMNS
 from panelview.sources.tables import Feeds
@@ -349,10 +350,10 @@ def channel_dictionary_merge(spark: SparkSession, tables_dir: str, store_root: s
     """Merge registry months one at a time into a stored dictionary and return it."""
     lines = Inputs(spark, tables_dir).feeds.registry_lines
     table = store_path(spark, "channel_dictionary", tables_dir, store_root)
+    parsed = loaders.registry_lines_in_range(lines, FEED_START, FEED_END)
 
     def month_names(y: int, m: int) -> DataFrame:
-        first, last = stores.month_day_bounds(y, m)
-        return loaders.load_channels(lines, dt.date(y, m, 1), dt.date(y, m, int(last[-2:])))
+        return one_name_per_code(parsed.where((F.col("year") == y) & (F.col("month") == m)))
 
     merged = stores.merge_dictionary_months(spark, table, tables_dir, FEED_START, FEED_END, month_names)
     return merged.select("EMITTENTE_CODE", "CHANNEL")
@@ -362,11 +363,10 @@ def panel_member_history(spark: SparkSession, tables_dir: str, store_root: str |
     """Merge each month's panel into a stored attribute history and return it."""
     feed = Inputs(spark, tables_dir).feeds.panel
     table = store_path(spark, "member_history", tables_dir, store_root)
-    rows = stores.member_rows(loaders.load_panel_lines(feed))
+    staged = stores.stage_by_month(spark, stores.member_rows(loaders.load_panel_lines(feed)), f"{table}/staged")
 
     def month_rows(y: int, m: int) -> DataFrame:
-        first, last = stores.month_day_bounds(y, m)
-        return rows.where(F.col("DATA").between(first, last))
+        return staged(y, m)
 
     history = stores.merge_history_months(spark, table, tables_dir, FEED_START, FEED_END, month_rows)
     return stores.history_output(history)

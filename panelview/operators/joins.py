@@ -21,5 +21,13 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
 
 
 def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its size is proven small, unchanged otherwise."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+    """``df`` marked for broadcast when its size is proven small, unchanged otherwise.
+
+    A proven-small side is cached while it is counted, so the join reuses
+    the rows instead of computing the lookup a second time.
+    """
+    kept = df.cache()
+    if has_at_most(kept, max_rows):
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from panelview.functions.days import day_in_range, is_real_day, parse_day, utc_date
 from panelview.functions.measures import parse_weight
-from panelview.operators.channels import parse_registry_lines
 from panelview.operators.filters import in_file_months
 from panelview.plans.enrichment import REAL_DAY_SQL, minutes_sql, start_sql
 from panelview.plans.loaders import LOAD_PANEL_SQL, LOAD_STATEMENTS_SQL, REGISTRY_LINES_PARSED_SQL
@@ -60,18 +59,25 @@ def statement_checks(statement_feed: DataFrame, panel: DataFrame, start: dt.date
 
 
 def panel_checks(panel_feed: DataFrame) -> DataFrame:
-    """Every distinct panel line with its first issue: bad day, person type, weight or a repeated person-day."""
+    """Every distinct panel line with its first issue: bad day, person type, weight or a repeated person-day.
+
+    Lines per person-day are counted with an aggregation (combined in each
+    task before the shuffle) and joined back, so a person-day listed on very
+    many lines is split across tasks rather than sorted in one window.
+    """
     lines = distinct_lines(panel_feed)
     weight = F.coalesce("fat_exp", "fat_dot_exp")
-    keyed = F.col("data").isNotNull() & F.col("panel").isNotNull() & F.col("prg").isNotNull()
-    same_person_day = F.count(F.lit(1)).over(Window.partitionBy("data", "panel", "prg"))
+    keys = ["data", "panel", "prg"]
+    keyed = lines.where(F.col("data").isNotNull() & F.col("panel").isNotNull() & F.col("prg").isNotNull())
+    repeated = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_lines")).where(F.col("_lines") > 1)
+    flagged = lines.join(repeated.select(*keys, F.lit(True).alias("_repeated")), keys, "left")
     issue = first_reason(
         ("bad_day", ~is_real_day("data")),
         ("person_type", ~F.coalesce(F.col("tipo").isin(list(DEFAULT_PERSON_TYPES)), F.lit(False))),
         ("bad_weight", parse_weight(weight).isNull()),
-        ("repeated_person_day", keyed & (same_person_day > 1)),
+        ("repeated_person_day", F.col("_repeated").isNotNull()),
     )
-    return lines.select(*panel_feed.columns, issue.alias("ISSUE"))
+    return flagged.select(*panel_feed.columns, issue.alias("ISSUE"))
 
 
 def duplicate_statements(statement_feed: DataFrame, data_columns: Sequence[str]) -> DataFrame:
