@@ -18,23 +18,27 @@ from panelview.plans.audience import on_enriched_sql, with_year_month
 def viewing_sessions(enriched: DataFrame) -> DataFrame:
     """Continuous sessions per person and channel, merging viewings that overlap or touch.
 
-    Rows of a person and channel are ordered by start; a session opens
-    whenever a start lies after the latest end seen so far. One sort per
-    (person, channel), no pairing of viewings.
+    Identical intervals are first collapsed with their counts and minutes
+    (combined in each task before the shuffle), which makes the order by
+    (start, end) total; then a session opens whenever a start lies after the
+    latest end seen so far. One sort per (person, channel), no pairing.
     """
     v = enriched.where(
         F.col("PANEL_PRG").isNotNull() & F.col("CANALE").isNotNull() & F.col("INI_STM_ts").isNotNull()
         & F.col("END_STM_ts").isNotNull() & (F.col("DURATA_LIVE") >= 0)
-    ).select("PANEL_PRG", "CANALE", "INI_STM_ts", "END_STM_ts", "DURATA_LIVE")
+    )
+    intervals = v.groupBy("PANEL_PRG", "CANALE", "INI_STM_ts", "END_STM_ts").agg(
+        F.count(F.lit(1)).alias("N"), F.sum("DURATA_LIVE").cast("bigint").alias("M")
+    )
     order = Window.partitionBy("PANEL_PRG", "CANALE").orderBy("INI_STM_ts", "END_STM_ts")
     reach = F.max("END_STM_ts").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = v.withColumn("_new", F.when(reach.isNull() | (F.col("INI_STM_ts") > reach), 1).otherwise(0))
+    opened = intervals.withColumn("_new", F.when(reach.isNull() | (F.col("INI_STM_ts") > reach), 1).otherwise(0))
     sessions = opened.withColumn("_s", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     return sessions.groupBy("PANEL_PRG", "CANALE", "_s").agg(
         F.min("INI_STM_ts").alias("SESSION_START"),
         F.max("END_STM_ts").alias("SESSION_END"),
-        F.count(F.lit(1)).alias("STATEMENTS"),
-        F.sum("DURATA_LIVE").cast("bigint").alias("MINUTES"),
+        F.sum("N").alias("STATEMENTS"),
+        F.sum("M").alias("MINUTES"),
     ).drop("_s")
 
 
@@ -142,17 +146,18 @@ def channel_flow_rank(switches: DataFrame, damping: float = 0.85, doublings: int
 
 # Reference statements (DuckDB) over the whole span, person types I and G.
 VIEWING_SESSIONS_SQL = on_enriched_sql("""
-SELECT PANEL_PRG, CANALE, min(INI_STM_ts) AS SESSION_START, max(END_STM_ts) AS SESSION_END, count(*) AS STATEMENTS,
-       CAST(sum(DURATA_LIVE) AS BIGINT) AS MINUTES
+SELECT PANEL_PRG, CANALE, min(INI_STM_ts) AS SESSION_START, max(END_STM_ts) AS SESSION_END,
+       CAST(sum(N) AS BIGINT) AS STATEMENTS, CAST(sum(M) AS BIGINT) AS MINUTES
 FROM (
   SELECT *, sum(CASE WHEN R IS NULL OR INI_STM_ts > R THEN 1 ELSE 0 END)
               OVER (PARTITION BY PANEL_PRG, CANALE ORDER BY INI_STM_ts, END_STM_ts ROWS UNBOUNDED PRECEDING) AS S
   FROM (
-    SELECT PANEL_PRG, CANALE, INI_STM_ts, END_STM_ts, DURATA_LIVE,
-           max(END_STM_ts) OVER (PARTITION BY PANEL_PRG, CANALE ORDER BY INI_STM_ts, END_STM_ts
-                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS R
-    FROM E WHERE PANEL_PRG IS NOT NULL AND CANALE IS NOT NULL AND INI_STM_ts IS NOT NULL
-      AND END_STM_ts IS NOT NULL AND DURATA_LIVE >= 0
+    SELECT *, max(END_STM_ts) OVER (PARTITION BY PANEL_PRG, CANALE ORDER BY INI_STM_ts, END_STM_ts
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS R
+    FROM (SELECT PANEL_PRG, CANALE, INI_STM_ts, END_STM_ts, count(*) AS N, sum(DURATA_LIVE) AS M
+          FROM E WHERE PANEL_PRG IS NOT NULL AND CANALE IS NOT NULL AND INI_STM_ts IS NOT NULL
+            AND END_STM_ts IS NOT NULL AND DURATA_LIVE >= 0
+          GROUP BY PANEL_PRG, CANALE, INI_STM_ts, END_STM_ts)
   )
 ) GROUP BY PANEL_PRG, CANALE, S
 """)
