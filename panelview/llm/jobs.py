@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelview.llm import packing, simhash, vectors
+from panelview.llm import archives, packing, quality, sampling, simhash, templates, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,3 +36,36 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector with its number of near-duplicates and its group."""
     return vectors.near_duplicate_vectors(_table(spark, folder, "embeddings"), threshold=0.9)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; a fixed third of the doc_ids teaches nothing and can measure the model."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    network = quality.fit(docs, _table(spark, folder, "labels").where(~held_out))
+    return quality.with_quality(docs.select("doc_id", "text"), network).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """One sampled segmentation of every document, and whether decoding gives the text back."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    docs = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    decoded = sampling.with_decoded_pieces(sampling.with_sampled_pieces(docs, model), model)
+    return decoded.select(
+        "doc_id", F.size("pieces").alias("n_pieces"), "pieces", (F.col("decoded") == F.col("text")).alias("lossless")
+    )
+
+
+def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that recur across unrelated documents."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return templates.drop_recurring_lines(docs)
+
+
+def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its WARC record reads back, in order of URL key and time."""
+    history = archives.capture_history(_table(spark, folder, "pages"))
+    first = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return history.select(*first, *[c for c in history.columns if c not in first])
