@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelview.llm.word_tokens import word_tokens
+from panelview.llm.word_tokens import text_slices, word_tokens
 
 SEQUENCE = 2048
 END_ID = 0
-BYTES_PER_GROUP = 24 << 20
+BYTES_PER_GROUP = 12 << 20
 
 
 def best_fit(sizes: list[int], room: int) -> list[list[int]]:
@@ -134,9 +134,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = word_tokens(tokenizer)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (part for whole in batches for part in text_slices(whole)):
             ids, starts = tokens.encode(batch.column("text"))
             ids = np.insert(ids, starts[1:], END_ID).astype("<u4")
             starts = starts + np.arange(len(starts))

@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelview.llm.word_tokens import spread
+from panelview.llm.word_tokens import spread, text_slices
 
-ROWS_AT_ONCE = 2000
 CODE_POINTS = 21
 
 
@@ -181,8 +180,7 @@ def with_sampled_pieces(docs: DataFrame, model: str, key: str = "doc_id", sharpn
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = piece_lattice(model, sharpness)
         for batch in batches:
-            for i in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(i, ROWS_AT_ONCE)
+            for part in text_slices(batch):
                 ids, starts = lattice.sample(part["text"], part["_key"].to_numpy())
                 pieces = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), pieces], names=[*kept, "pieces"])

@@ -9,14 +9,23 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from functools import cache
+from collections.abc import Iterator
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MOST_CHUNKS = 3_000_000
+MOST_CHUNKS = 500_000
 CHUNKS_AT_ONCE = 50_000
+TEXT_AT_ONCE = 4 << 20
+
+
+def text_slices(batch: pa.RecordBatch, column: str = "text", most: int = TEXT_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """Runs of rows whose ``column`` holds about ``most`` bytes, or one longer text."""
+    group = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // most
+    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
+    yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
 class _Codes(dict):
@@ -46,9 +55,8 @@ class WordTokens:
     def __init__(self, path: str):
         import regex
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.whole = Tokenizer.from_file(path)
+        self.path = path
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.special = [t["content"] for t in spec["added_tokens"]]
@@ -64,6 +72,13 @@ class WordTokens:
         self.bpe = tiktoken.Encoding("words", pat_str=r"\S+ ", mergeable_ranks=ranks, special_tokens={})
         self._forget()
 
+    @cached_property
+    def whole(self):
+        """The tokenizer itself, for texts that spell out special tokens."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.path)
+
     def _forget(self) -> None:
         self.codes = _Codes()
         self.ids, self.starts = np.zeros(1 << 20, np.uint32), np.zeros(1 << 20, np.int64)
