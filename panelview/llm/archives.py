@@ -206,9 +206,10 @@ def merge_captures(captures: DataFrame) -> DataFrame:
     ranges = captures.count() // ROWS_PER_RANGE + 1
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        if not table.num_rows:
+        parts = [b for b in batches if b.num_rows]
+        if not parts:
             return
+        table = pa.Table.from_batches(parts)
         run = table["run"].to_pylist()
         keys = list(zip(*(table[c].to_pylist() for c in ("url_key", "captured", "page_id")), range(len(run))))
         cuts = [0, *(i for i in range(1, len(run)) if run[i] != run[i - 1]), len(run)]

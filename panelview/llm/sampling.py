@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -23,6 +22,7 @@ from pyspark.sql import types as T
 from panelview.llm.word_tokens import spread, text_slices
 
 CODE_POINTS = 21
+TEXT_AT_ONCE = 1 << 20
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -158,9 +158,18 @@ class PieceLattice:
         whole[spread(begins[odd], sizes[odd])] = [i for c in coded for i in c]
         return whole, begins[starts]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that ``ids`` came from."""
-        return b"".join(map(self.bytes.__getitem__, ids))[1:].decode()
+    def decode(self, pieces: pa.ListArray) -> pa.Array:
+        """The texts that lists of ids came from."""
+        sizes = np.array([len(b) for b in self.bytes])
+        ids, counts = pieces.flatten().to_numpy(), pc.fill_null(pc.list_value_length(pieces), 0).to_numpy()
+        letters = np.frombuffer(b"".join(self.bytes), np.uint8)[spread((np.cumsum(sizes) - sizes)[ids], sizes[ids])]
+        ends = np.r_[0, np.cumsum(sizes[ids])][np.r_[0, np.cumsum(counts)]]
+        # Each text begins with the mark of a word's start, which is not part of it.
+        marked = np.diff(ends) > 0
+        letters, ends = np.delete(letters, ends[:-1][marked]), ends - np.r_[0, np.cumsum(marked)]
+        buffers = [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(letters)]
+        texts = pa.Array.from_buffers(pa.string(), len(pieces), buffers)
+        return pc.if_else(pieces.is_valid(), texts, None)
 
 
 @cache
@@ -180,7 +189,7 @@ def with_sampled_pieces(docs: DataFrame, model: str, key: str = "doc_id", sharpn
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = piece_lattice(model, sharpness)
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, most=TEXT_AT_ONCE):
                 ids, starts = lattice.sample(part["text"], part["_key"].to_numpy())
                 pieces = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), pieces], names=[*kept, "pieces"])
@@ -192,11 +201,18 @@ def with_sampled_pieces(docs: DataFrame, model: str, key: str = "doc_id", sharpn
 
 
 def with_decoded_pieces(docs: DataFrame, model: str) -> DataFrame:
-    """``docs`` with the text that the ids in column ``pieces`` came from in column ``decoded``; null for null."""
+    """``docs`` with the text that the ids in column ``pieces`` came from in column ``decoded``; null for null.
 
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
+    A column called decoded is replaced.
+    """
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = piece_lattice(model, 1.0)
-        return pd.Series([None if x is None else lattice.decode(x.tolist()) for x in ids], dtype=object)
+        for batch in batches:
+            for i in range(0, batch.num_rows, 500):
+                part = batch.slice(i, 500)
+                yield pa.RecordBatch.from_arrays([*part.columns, lattice.decode(part["pieces"])], names=[*kept, "decoded"])
 
-    return docs.withColumn("decoded", decode("pieces"))
+    rows = docs.drop("decoded")
+    kept = rows.columns
+    return rows.mapInArrow(decode, T.StructType([*rows.schema.fields, T.StructField("decoded", T.StringType())]))
