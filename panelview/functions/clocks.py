@@ -22,7 +22,7 @@ def parse_minutes(text: str | Column) -> Column:
     ``015`` is 15; ``15.7``, ``x`` and values beyond the int range are null.
     """
     text = as_column(text)
-    return F.when(text.rlike("^-?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("int"))
 
 
 def clock_offset_minutes(clock: str | Column) -> Column:
@@ -30,7 +30,7 @@ def clock_offset_minutes(clock: str | Column) -> Column:
     clock = as_column(clock)
     hh = F.substring(clock, 1, 2).try_cast("int")
     mm = F.substring(clock, 3, 2).try_cast("int")
-    ok = clock.rlike("^[0-9]{4}$")
+    ok = clock.rlike(r"^[0-9]{4}\z")
     return F.when(ok & (hh <= MAX_CLOCK_HOUR) & (mm <= 59), hh * 60 + mm)
 
 
@@ -44,3 +44,16 @@ def broadcast_start(day: str | Column, clock: str | Column) -> Column:
 def viewing_end(start: str | Column, minutes: str | Column) -> Column:
     """Start plus a (possibly negative) number of minutes, in wall-clock arithmetic."""
     return F.timestamp_add("MINUTE", as_column(minutes), as_column(start))
+
+
+def wall_minutes(ts: str | Column) -> Column:
+    """Minutes from 1970-01-01 00:00 to a ``timestamp_ntz`` on the wall clock, whatever the session time zone."""
+    ts = as_column(ts)
+    return F.unix_date(ts.cast("date")) * 1440 + F.hour(ts) * 60 + F.minute(ts)
+
+
+def at_wall_minutes(minutes: str | Column) -> Column:
+    """The ``timestamp_ntz`` that many minutes after 1970-01-01 00:00 on the wall clock."""
+    minutes = as_column(minutes)
+    day = F.date_from_unix_date(F.floor(minutes / 1440).cast("int")).cast("timestamp_ntz")
+    return day + F.make_dt_interval(mins=F.pmod(minutes, F.lit(1440)).cast("int"))

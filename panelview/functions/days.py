@@ -28,7 +28,7 @@ def parse_day(day: str | Column) -> Column:
     m = F.substring(day, 5, 2).try_cast("int")
     d = F.substring(day, 7, 2).try_cast("int")
     month_length = F.when(m.between(1, 12), F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1)))))
-    real = day.rlike("^[0-9]{8}$") & (d >= 1) & (d <= month_length)
+    real = day.rlike(r"^[0-9]{8}\z") & (d >= 1) & (d <= month_length)
     return F.when(real, F.make_date(y, m, d))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelview.functions.clocks import parse_minutes
+from panelview.functions.clocks import at_wall_minutes, parse_minutes, wall_minutes
 from panelview.functions.days import month_of, year_of
 from panelview.functions.measures import OTHER_CHANNEL, parse_weight
 from panelview.plans.enrichment import ENRICHED_WITH_SQL
@@ -95,21 +95,18 @@ def hourly_channel_audience(enriched: DataFrame) -> DataFrame:
     Each viewing is cut into the hours it overlaps (at most duration / 60 + 2
     pieces) and the pieces are summed with partial aggregation.
     """
-    v = timed_viewings(enriched)
-    first = F.date_trunc("HOUR", "INI_STM_ts").cast("timestamp_ntz")
-    last = F.date_trunc("HOUR", F.timestamp_add("MICROSECOND", F.lit(-1), "END_STM_ts")).cast("timestamp_ntz")
-    hours = v.select(
-        "CANALE", "FAT_EXP", "INI_STM_ts", "END_STM_ts",
-        F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("HOUR"),
-    )
-    lo = F.greatest("INI_STM_ts", "HOUR")
-    hi = F.least("END_STM_ts", F.timestamp_add("HOUR", F.lit(1), "HOUR"))
-    piece = F.col("FAT_EXP") * (F.timestamp_diff("SECOND", lo, hi) / 60.0) / 1000
-    pieces = hours.select("HOUR", "CANALE", piece.alias("AMOUNT")).where(F.col("AMOUNT") > 0)
-    return pieces.groupBy("HOUR", "CANALE").agg(
+    v = timed_viewings(enriched).select(
+        "CANALE", "FAT_EXP", wall_minutes("INI_STM_ts").alias("FROM"), wall_minutes("END_STM_ts").alias("TO")
+    )
+    touched = F.sequence(F.floor(F.col("FROM") / 60), F.floor((F.col("TO") - 1) / 60))
+    hours = v.withColumn("H", F.explode(touched))
+    minutes = F.least("TO", F.col("H") * 60 + 60) - F.greatest("FROM", F.col("H") * 60)
+    pieces = hours.select("H", "CANALE", (F.col("FAT_EXP") * minutes / 1000).alias("AMOUNT")).where(F.col("AMOUNT") > 0)
+    sums = pieces.groupBy("H", "CANALE").agg(
         F.sum("AMOUNT").alias("WEIGHTED_MINUTES"),
         F.count(F.lit(1)).alias("VIEWINGS"),
     )
+    return sums.select(at_wall_minutes(F.col("H") * 60).alias("HOUR"), "CANALE", "WEIGHTED_MINUTES", "VIEWINGS")
 
 
 def minute_audience(enriched: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.mllib.linalg.distributed import CoordinateMatrix, MatrixEntry
 
 from panelview.operators.joins import small_side
 from panelview.plans.audience import on_enriched_sql, with_year_month
+from panelview.session import shared_folder
 
 
 def viewing_sessions(enriched: DataFrame) -> DataFrame:
@@ -115,7 +116,8 @@ def channel_flow_rank(switches: DataFrame, damping: float = 0.85, doublings: int
     by doubling on Spark's distributed block matrices: u <- u + A u and
     A <- A A, so ``doublings`` multiplications cover 2^doublings terms (the
     remainder is below damping^256 for the default). Channels are indexed
-    with a distributed zip; nothing is collected.
+    in order of name and the numbers are kept in a checkpoint, so that every
+    use of them agrees.
     """
     edges = (
         switches.where(F.col("FROM_CANALE").isNotNull() & F.col("TO_CANALE").isNotNull())
@@ -124,7 +126,8 @@ def channel_flow_rank(switches: DataFrame, damping: float = 0.85, doublings: int
     )
     edges = edges.withColumn("P", F.col("W") / F.sum("W").over(Window.partitionBy("A")))
     nodes = edges.select(F.col("A").alias("CANALE")).union(edges.select(F.col("B").alias("CANALE"))).distinct()
-    index = nodes.rdd.map(lambda r: r[0]).zipWithIndex().toDF(["CANALE", "I"])
+    shared_folder(switches.sparkSession)
+    index = nodes.orderBy("CANALE").rdd.map(lambda r: r[0]).zipWithIndex().toDF("CANALE string, I long").checkpoint()
     n = index.count()
     if n == 0:
         return index.select("CANALE", F.lit(None).cast("double").alias("SCORE"))
@@ -141,7 +144,8 @@ def channel_flow_rank(switches: DataFrame, damping: float = 0.85, doublings: int
             a = a.multiply(a).cache()
     values = u.toCoordinateMatrix().entries.map(lambda e: (int(e.i), float(e.value))).toDF(["I", "U"])
     scored = index.join(values, "I")
-    return scored.select("CANALE", (F.col("U") / F.sum("U").over(Window.partitionBy())).alias("SCORE"))
+    total = scored.agg(F.sum("U")).first()[0]
+    return scored.select("CANALE", (F.col("U") / total).alias("SCORE"))
 
 
 # Reference statements (DuckDB) over the whole span, person types I and G.

@@ -47,7 +47,7 @@ def held_out(df: DataFrame, fraction: float = 0.2) -> DataFrame:
     return df.withColumn("HELD_OUT", F.pmod(F.xxhash64("PANEL_PRG"), F.lit(1000)) < int(fraction * 1000))
 
 
-def viewer_age_model(enriched_with_age: DataFrame, min_df: int = 2, max_iter: int = 100,
+def viewer_age_model(enriched_with_age: DataFrame, min_df: int = 1, max_iter: int = 100,
                      reg: float = 1.0) -> DataFrame:
     """Predict a person's eleven-class age from a month of channel viewing.
 
@@ -108,13 +108,13 @@ def segment_profiles(enriched: DataFrame, segments: DataFrame, top: int = 5) ->
     return sums.withColumn("RANK", rank).where(F.col("RANK") <= top)
 
 
-def channel_audience_forecast(daily: DataFrame, horizon: int = 7, weeks: int = 4) -> DataFrame:
+def channel_audience_forecast(daily: DataFrame, horizon: int = 7, half_life: float = 2.0) -> DataFrame:
     """Forecast each channel's weighted minutes for the ``horizon`` days after the last day.
 
     ``daily`` has ``DATA``, ``CANALE`` and ``WEIGHTED_MINUTES``. The forecast
-    of a day is the mean of the same weekday over the last ``weeks`` weeks of
-    the channel's history (days without viewing count as 0), a seasonal
-    baseline that needs one aggregation per channel and weekday.
+    of a day is the mean of the same weekday over the channel's whole history,
+    from its first day on (days without viewing count as 0). A week counts half
+    as much as one ``half_life`` weeks later.
     """
     named = daily.where(F.col("CANALE").isNotNull()).select(
         F.to_date("DATA", "yyyyMMdd").alias("D"), "CANALE", F.coalesce("WEIGHTED_MINUTES", F.lit(0.0)).alias("W")
@@ -124,10 +124,14 @@ def channel_audience_forecast(daily: DataFrame, horizon: int = 7, weeks: int = 4
         return named.select(F.lit(None).cast("string").alias("DATA"), "CANALE",
                             F.lit(None).cast("double").alias("FORECAST_WEIGHTED_MINUTES")).limit(0)
     last_day = F.lit(last)
-    recent = named.where(F.col("D") > F.date_sub(last_day, 7 * weeks))
-    per_weekday = recent.groupBy("CANALE", F.dayofweek("D").alias("DOW")).agg(
-        (F.sum("W") / weeks).alias("FORECAST")
+    fade = 0.5 ** (1 / half_life)
+    age = F.floor(F.datediff(last_day, "D") / 7)
+    per_weekday = named.groupBy("CANALE", F.dayofweek("D").alias("DOW")).agg(
+        F.sum(F.col("W") * F.pow(F.lit(fade), age)).alias("FADED")
     )
+    weeks = F.floor(F.datediff(last_day, F.min("D")) / 7) + 1
+    counted = named.groupBy("CANALE").agg(((1 - F.pow(F.lit(fade), weeks)) / (1 - fade)).alias("COUNTED"))
+    per_weekday = per_weekday.join(counted, "CANALE").withColumn("FORECAST", F.col("FADED") / F.col("COUNTED"))
     future = named.select("CANALE").distinct().select(
         "CANALE", F.explode(F.sequence(F.date_add(last_day, 1), F.date_add(last_day, horizon))).alias("D")
     )

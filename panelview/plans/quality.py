@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelview.functions.clocks import wall_minutes
 from panelview.functions.days import day_in_range, is_real_day, parse_day, utc_date
 from panelview.functions.measures import parse_weight
 from panelview.operators.filters import in_file_months
@@ -199,7 +200,7 @@ def overlapping_statements(accepted_times: DataFrame) -> DataFrame:
         F.col("data").alias("DATA"), F.col("panel").alias("PANEL"), F.col("prg").alias("PRG"),
         F.col("src_file_a").alias("SRC_FILE_A"), F.col("line_no_a").alias("LINE_NO_A"),
         F.col("src_file_b").alias("SRC_FILE_B"), F.col("line_no_b").alias("LINE_NO_B"),
-        (F.timestamp_diff("MINUTE", lo, hi)).cast("int").alias("OVERLAP_MINUTES"),
+        (wall_minutes(hi) - wall_minutes(lo)).cast("int").alias("OVERLAP_MINUTES"),
     )
 
 

@@ -89,9 +89,9 @@ def channel_dictionary_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_channel_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct (code, name) pairs of the registry lines of the feed span, with root and month."""
+    """Distinct (code, name) pairs of the registry lines of all roots and months."""
     lines = Inputs(spark, tables_dir).feeds.registry_lines
-    return parse_registry_lines(lines).select("root", "year", "month", "EMITTENTE_CODE", "CHANNEL").distinct()
+    return parse_registry_lines(lines).select("EMITTENTE_CODE", "CHANNEL").distinct()
 
 
 def fixed_width_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,7 +146,7 @@ FROM channel_registry_lines
 """
 
 DISTINCT_CHANNEL_LINES_SQL = """
-SELECT DISTINCT root, year, month, substr(split_part(line, '|', 1), 1, 4) AS EMITTENTE_CODE,
+SELECT DISTINCT substr(split_part(line, '|', 1), 1, 4) AS EMITTENTE_CODE,
        rtrim(substr(split_part(line, '|', 1), 5, 100), ' ') AS CHANNEL
 FROM channel_registry_lines WHERE line <> ''
 """
