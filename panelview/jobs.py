@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from panelview.plans import audience, enrichment, flows, loaders, modeling, quality, stores
 from panelview.plans import panel as panel_plans
-from panelview.operators.channels import one_name_per_code
 from panelview.session import store_path
 from panelview.sources.layouts import FEED_END, FEED_START, STATEMENT_DATA_COLUMNS
 from panelview.sources.tables import Feeds
@@ -351,11 +350,7 @@ def channel_dictionary_merge(spark: SparkSession, tables_dir: str, store_root: s
     lines = Inputs(spark, tables_dir).feeds.registry_lines
     table = store_path(spark, "channel_dictionary", tables_dir, store_root)
     parsed = loaders.registry_lines_in_range(lines, FEED_START, FEED_END)
-
-    def month_names(y: int, m: int) -> DataFrame:
-        return one_name_per_code(parsed.where((F.col("year") == y) & (F.col("month") == m)))
-
-    merged = stores.merge_dictionary_months(spark, table, tables_dir, FEED_START, FEED_END, month_names)
+    merged = stores.merge_dictionary_months(spark, table, parsed, FEED_START, FEED_END)
     return merged.select("EMITTENTE_CODE", "CHANNEL")
 
 
@@ -363,12 +358,8 @@ def panel_member_history(spark: SparkSession, tables_dir: str, store_root: str |
     """Merge each month's panel into a stored attribute history and return it."""
     feed = Inputs(spark, tables_dir).feeds.panel
     table = store_path(spark, "member_history", tables_dir, store_root)
-    staged = stores.stage_by_month(spark, stores.member_rows(loaders.load_panel_lines(feed)), f"{table}/staged")
-
-    def month_rows(y: int, m: int) -> DataFrame:
-        return staged(y, m)
-
-    history = stores.merge_history_months(spark, table, tables_dir, FEED_START, FEED_END, month_rows)
+    members = stores.member_rows(loaders.load_panel_lines(feed))
+    history = stores.merge_history_months(spark, table, members, FEED_START, FEED_END)
     return stores.history_output(history)
 
 

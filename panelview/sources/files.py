@@ -2,18 +2,18 @@
 
 Panel, statement and class files are pipe-separated text with a header line,
 one folder per month: ``<root>/year=YYYY/month=MM/``. Headers changed over the
-years, so each month is read under its own header and the months are then
-combined by name; a single read of the root would apply one header to every
-file by position. Channel registries are fixed-width lines without a header.
+years, at times within a month, so each file is read under its own header.
+Channel registries are fixed-width lines without a header.
 """
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelview.sources.layouts import landed_name
@@ -34,52 +34,76 @@ def month_folder(root: str, year: int, month: int) -> str:
     return f"{root.rstrip('/')}/year={year}/month={month:02d}"
 
 
-def union_periods(frames: Iterable[DataFrame]) -> DataFrame:
-    """Combine per-month tables by column name; columns a month lacks are null there."""
-    frames = list(frames)
-    if not frames:
-        raise ValueError("no periods to combine")
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the cluster's file system (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def read_delimited(spark: SparkSession, path: str, sep: str = ";", header: bool = True,
-                   strict_headers: bool = True) -> DataFrame:
-    """A delimited file or folder as all-string columns; empty fields are null.
+def read_numbered_lines(spark: SparkSession, root: str, start: dt.date, end: dt.date) -> DataFrame:
+    """Every line of the month folders a range touches: value, src_file, delivered_at, year, month and line_no.
 
-    With ``strict_headers`` every file's header must match the first one, so a
-    respelled header fails instead of shifting values into the wrong columns.
+    Lines are numbered from 1 within their file. Spark reads a large file in
+    blocks; only the number of lines of each block is added up, so no file
+    has to fit one task. A missing month folder fails naming it.
     """
-    return spark.read.csv(path, sep=sep, header=header, inferSchema=False,
-                          enforceSchema=not strict_headers)
-
-
-def read_monthly_feed(spark: SparkSession, root: str, start: dt.date, end: dt.date,
-                      strict_headers: bool = True) -> DataFrame:
-    """Landed rows of every month folder a range touches, each under its own header.
-
-    Adds ``year`` and ``month`` of the folder, the file path as ``src_file`` and
-    the file's modification time as ``delivered_at``. Line numbers are not known
-    to the CSV reader and stay null. A missing month folder fails naming it.
+    folders = [month_folder(root, y, m) for y, m in months_in_range(start, end)]
+    missing = [f for f in folders if not path_exists(spark, f)]
+    if missing:
+        raise FileNotFoundError(f"no files in {', '.join(missing)}")
+    lines = spark.read.text(folders).select(
+        "value",
+        F.col("_metadata.file_path").alias("src_file"),
+        F.col("_metadata.file_modification_time").alias("delivered_at"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+    )
+    blocks = lines.groupBy("src_file", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_lines"))
+    before = Window.partitionBy("src_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("src_file", "_block", "_first", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before"))
+    return lines.join(offsets, ["src_file", "_block"]).select(
+        "value", "src_file", "delivered_at",
+        F.regexp_extract("src_file", r"/year=(\d+)/month=\d+/[^/]*$", 1).cast("int").alias("year"),
+        F.regexp_extract("src_file", r"/month=(\d+)/[^/]*$", 1).cast("int").alias("month"),
+        (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
+    )
+
+
+def read_monthly_feed(spark: SparkSession, root: str, start: dt.date, end: dt.date) -> DataFrame:
+    """Landed rows of every month folder a range touches, each file under its own header.
+
+    Adds ``year`` and ``month`` of the folder, the file path as ``src_file``,
+    the line in the file as ``line_no`` (the header is 1) and the file's
+    modification time as ``delivered_at``. A record is one line; values may
+    hold separators and quotes when quoted, ``""`` is an empty text and
+    nothing is null. Columns that a file lacks are null in its rows; blank
+    lines are left out. A missing month folder fails naming it.
     """
-    frames = []
-    for y, m in months_in_range(start, end):
-        folder = month_folder(root, y, m)
-        try:
-            raw = read_delimited(spark, folder, sep="|", header=True, strict_headers=strict_headers)
-        except Exception as exc:
-            raise FileNotFoundError(f"no readable files in {folder}") from exc
-        renamed = raw.toDF(*[landed_name(c) for c in raw.columns])
-        frames.append(
-            renamed.select(
-                "*",
-                F.lit(y).alias("year"),
-                F.lit(m).alias("month"),
-                F.col("_metadata.file_path").alias("src_file"),
-                F.lit(None).cast("bigint").alias("line_no"),
-                F.col("_metadata.file_modification_time").alias("delivered_at"),
-            )
-        )
-    return union_periods(frames)
+    lines = read_numbered_lines(spark, root, start, end)
+    headers = lines.where("line_no = 1").select("src_file", F.regexp_replace("value", "^\ufeff", "").alias("_header"))
+    layouts = {
+        r["_header"]: [landed_name(c) for c in next(csv.reader([r["_header"]], delimiter="|"), [])]
+        for r in headers.select("_header").distinct().collect()
+    }
+    width = max(map(len, layouts.values()), default=0)
+    if not width:
+        raise FileNotFoundError(f"no files with a header in {root} from {start} to {end}")
+    # A null marker other than the empty text keeps "" apart from nothing.
+    options = {"sep": "|", "escape": '"', "nullValue": "\0"}
+    record = F.from_csv("value", ", ".join(f"_{i} string" for i in range(width)), options)
+    rows = lines.where((F.col("line_no") > 1) & (F.trim("value") != "")).join(headers, "src_file")
+    rows = rows.withColumn("_record", record)
+
+    def field(name: str):
+        places: dict[int, list[str]] = {}
+        for header, names in layouts.items():
+            if name in names:
+                places.setdefault(names.index(name), []).append(header)
+        return F.coalesce(*[F.when(F.col("_header").isin(h), F.col(f"_record._{i}")) for i, h in places.items()])
+
+    names = dict.fromkeys(n for layout in layouts.values() for n in layout)
+    return rows.select(*[field(n).alias(n) for n in names], "year", "month", "src_file", "line_no", "delivered_at")
 
 
 def read_registry_lines(spark: SparkSession, roots: Sequence[tuple[str, str]], start: dt.date,
@@ -89,27 +113,16 @@ def read_registry_lines(spark: SparkSession, roots: Sequence[tuple[str, str]], s
     Lines are read whole as text, so trailing spaces and any ``|`` stay in the
     line for the parser. A missing root month fails naming its folder.
     """
-    frames = []
-    for name, folder_root in roots:
-        for y, m in months_in_range(start, end):
-            folder = month_folder(folder_root, y, m)
-            try:
-                lines = spark.read.text(folder)
-            except Exception as exc:
-                raise FileNotFoundError(f"no registry files in {folder}") from exc
-            frames.append(
-                lines.select(
-                    F.lit(name).alias("root"),
-                    F.lit(y).alias("year"),
-                    F.lit(m).alias("month"),
-                    F.lit(None).cast("bigint").alias("line_no"),
-                    F.col("value").alias("line"),
-                )
-            )
-    return union_periods(frames)
+    feeds = [
+        read_numbered_lines(spark, folder, start, end).select(
+            F.lit(name).alias("root"), "year", "month", "line_no", F.col("value").alias("line")
+        )
+        for name, folder in roots
+    ]
+    return reduce(DataFrame.unionByName, feeds)
 
 
 def read_channel_overrides(spark: SparkSession, path: str) -> DataFrame:
     """The hand-kept override list (``CODE;CANALE`` with a header) in landed form."""
-    raw = read_delimited(spark, path, sep=";", header=True)
+    raw = spark.read.csv(path, sep=";", header=True, inferSchema=False, escape='"')
     return raw.toDF(*[landed_name(c) for c in raw.columns]).select("code", "canale")

@@ -142,3 +142,35 @@ def test_panel_headers_are_conformed(spark, feeds):
     assert rows[("20220430", "000001")] == ("2000", "3", None)
     assert rows[("20220501", "000002")] == ("1000", "2", "2")
     assert ("20220429", "000001") not in rows and ("20220501", "000004") not in rows
+
+
+def test_files_of_one_month_keep_their_own_headers_and_line_numbers(spark, tmp_path):
+    folder = tmp_path / "year=2022" / "month=04"
+    folder.mkdir(parents=True)
+    (folder / "old.csv").write_text('DATA|PANEL|TIPO STM\n20220401|000001|L\n20220402|"a|""b"""|""\n')
+    (folder / "new.csv").write_text("PANEL|DATA|CLASSIFICAZIONE DEVICE\n000002|20220403|4\n\n|20220404|5\n")
+    rows = files.read_monthly_feed(spark, str(tmp_path), dt.date(2022, 4, 1), dt.date(2022, 4, 30)).collect()
+    got = {(r.src_file.rsplit("/", 1)[1], r.line_no, r.year, r.month, r.data, r.panel, r.tipo_stm, r.classificazione_device)
+           for r in rows}
+    assert len(rows) == 4
+    assert got == {
+        ("old.csv", 2, 2022, 4, "20220401", "000001", "L", None),
+        ("old.csv", 3, 2022, 4, "20220402", 'a|"b"', "", None),
+        ("new.csv", 2, 2022, 4, "20220403", "000002", None, "4"),
+        ("new.csv", 4, 2022, 4, "20220404", None, None, "5"),
+    }
+
+
+def test_lines_of_a_file_read_in_blocks_are_numbered_through(spark, tmp_path):
+    folder = tmp_path / "year=2022" / "month=04"
+    folder.mkdir(parents=True)
+    for name, count in [("a.csv", 3000), ("b.csv", 500)]:
+        (folder / name).write_text("DATA\n" + "".join(f"{n}\n" for n in range(2, count + 2)))
+    whole = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows = files.read_monthly_feed(spark, str(tmp_path), dt.date(2022, 4, 1), dt.date(2022, 4, 30)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
+    assert len(rows) == 3500
+    assert all(int(r.data) == r.line_no for r in rows)
