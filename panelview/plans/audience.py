@@ -112,19 +112,32 @@ def hourly_channel_audience(enriched: DataFrame) -> DataFrame:
 def minute_audience(enriched: DataFrame) -> DataFrame:
     """Weighted persons watching each channel in every minute.
 
-    Each viewing contributes its weight to every whole minute it covers; the
-    pieces are combined per (minute, channel) in each task before the shuffle.
+    A viewing adds its weight when it starts and takes it off when it ends.
+    These changes are summed per channel and minute, added up along each
+    channel's day (at most 1,441 rows) and only then spread over minutes, so
+    the shuffle carries changes, not minutes watched. Weights are summed as
+    decimals, which leaves nothing behind when the last viewer is gone.
     """
-    v = timed_viewings(enriched)
-    last = F.timestamp_add("MINUTE", F.lit(-1), "END_STM_ts")
-    minutes = v.select(
-        "CANALE", "FAT_EXP",
-        F.explode(F.sequence("INI_STM_ts", last, F.expr("INTERVAL 1 MINUTE"))).alias("MINUTE"),
-    )
-    return minutes.groupBy("MINUTE", "CANALE").agg(
-        F.sum("FAT_EXP").alias("AUDIENCE"),
-        F.count(F.lit(1)).alias("VIEWINGS"),
-    )
+    v = timed_viewings(enriched).select(
+        "CANALE", F.col("FAT_EXP").try_cast("decimal(28,10)").alias("W"),
+        wall_minutes("INI_STM_ts").alias("FROM"), wall_minutes("END_STM_ts").alias("TO"),
+    )
+    days = v.withColumn("DAY", F.explode(F.sequence(F.floor(F.col("FROM") / 1440), F.floor((F.col("TO") - 1) / 1440))))
+    starts = F.greatest(F.col("FROM").cast("bigint"), F.col("DAY") * 1440)
+    ends = F.least(F.col("TO").cast("bigint"), F.col("DAY") * 1440 + 1440)
+    changes = days.select("CANALE", "DAY", F.explode(F.array(
+        F.struct(starts.alias("AT"), F.col("W").alias("W"), F.lit(1).alias("N")),
+        F.struct(ends.alias("AT"), (-F.col("W")).alias("W"), F.lit(-1).alias("N")),
+    )).alias("c"))
+    summed = changes.groupBy("CANALE", "DAY", F.col("c.AT").alias("AT")).agg(F.sum("c.W").alias("W"), F.sum("c.N").alias("N"))
+    along = Window.partitionBy("CANALE", "DAY").orderBy("AT")
+    so_far = along.rowsBetween(Window.unboundedPreceding, 0)
+    levels = summed.select(
+        "CANALE", "AT", F.lead("AT").over(along).alias("NEXT"),
+        F.sum("W").over(so_far).cast("double").alias("AUDIENCE"), F.sum("N").over(so_far).alias("VIEWINGS"),
+    ).where(F.col("VIEWINGS") > 0)
+    minutes = levels.withColumn("M", F.explode(F.sequence("AT", F.col("NEXT") - 1)))
+    return minutes.select(at_wall_minutes("M").alias("MINUTE"), "CANALE", "AUDIENCE", "VIEWINGS")
 
 
 def person_daily_viewing(panel: DataFrame, statements: DataFrame) -> DataFrame:
