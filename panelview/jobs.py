@@ -106,6 +106,17 @@ def channel_daily_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audience.channel_daily_audience(_enriched(spark, tables_dir))
 
 
+def channel_daily_audience_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily weighted minutes per channel and device, in total and over the internet."""
+    return audience.channel_daily_audience_by_device(_enriched(spark, tables_dir))
+
+
+def channel_audience_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Viewers each channel kept, gained and lost from month to month."""
+    inputs = Inputs(spark, tables_dir)
+    return audience.channel_audience_turnover(inputs.panel(), inputs.enriched())
+
+
 def channel_daily_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily share of weighted minutes per channel."""
     return audience.channel_daily_share(_enriched(spark, tables_dir))
@@ -237,6 +248,11 @@ def panel_daily_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return panel_plans.panel_daily_universe(Inputs(spark, tables_dir).panel())
 
 
+def panel_weight_drift(spark: SparkSession, tables_dir: str, tolerance: str = "0.2") -> DataFrame:
+    """Each person's change of weight from day to day, with jumps beyond a tolerance marked."""
+    return panel_plans.panel_weight_drift(Inputs(spark, tables_dir).panel(), tolerance)
+
+
 def panel_file_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header layout of each panel file."""
     return panel_plans.panel_file_layouts(Inputs(spark, tables_dir).feeds.panel)
@@ -301,9 +317,8 @@ def overlapping_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overlapping statement pairs of one person on one day."""
     inputs = Inputs(spark, tables_dir)
     checked = quality.statement_checks(inputs.feeds.statements, inputs.panel())
-    accepted = checked.where(F.col("DROP_REASON").isNull()).select("src_file", "line_no", "data", "panel", "prg")
-    times = enrichment.statement_times(inputs.feeds.statements)
-    return quality.overlapping_statements(accepted.join(times, ["src_file", "line_no"]))
+    accepted = checked.where(F.col("DROP_REASON").isNull())
+    return quality.overlapping_statements(enrichment.line_times(accepted, "data", "panel", "prg"))
 
 
 def viewing_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

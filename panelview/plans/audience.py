@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelview.functions.clocks import at_wall_minutes, parse_minutes, wall_minutes
-from panelview.functions.days import month_of, year_of
+from panelview.functions.codes import person_key
+from panelview.functions.days import month_of, period_index, year_of
 from panelview.functions.measures import OTHER_CHANNEL, parse_weight
 from panelview.plans.enrichment import ENRICHED_WITH_SQL
+from panelview.sources.layouts import NEW_LAYOUT_FROM
 
 
 def with_year_month(df: DataFrame) -> DataFrame:
@@ -37,6 +39,43 @@ def channel_daily_audience(enriched: DataFrame) -> DataFrame:
     )
 
 
+def channel_daily_audience_by_device(enriched: DataFrame) -> DataFrame:
+    """Daily weighted minutes per channel and device description since files carry device classes, and those over the internet."""
+    year, month = NEW_LAYOUT_FROM
+    return enriched.where(F.col("DATA") >= f"{year}{month:02d}01").groupBy(
+        "DATA", "CANALE", "DESCRIZIONE_CLASSIFICAZIONE_DEVICE"
+    ).agg(
+        F.sum("ASCOLTO_SPIEGATO").alias("WEIGHTED_MINUTES"),
+        F.coalesce(F.sum(F.when(F.col("OTT") == "y", F.col("ASCOLTO_SPIEGATO"))), F.lit(0.0)).alias("OTT_WEIGHTED_MINUTES"),
+    )
+
+
+def channel_audience_turnover(panel: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Viewers each channel kept, gained and lost since the month before, among people in the panel in both months.
+
+    Each person and channel of a month is also set against the month after,
+    so one aggregation sees both months and nothing joins the viewing to itself.
+    """
+    person = person_key("PANEL", "PRG").alias("PANEL_PRG")
+    month = period_index(year_of("DATA"), month_of("DATA"))
+    present = panel.select(person, month.alias("P")).where(F.col("PANEL_PRG").isNotNull()).distinct()
+    stayed = present.select("PANEL_PRG", F.explode(F.array("P", F.col("P") + 1)).alias("P"))
+    stayed = stayed.groupBy("PANEL_PRG", "P").count().where("count = 2").drop("count")
+    viewers = enriched.where(
+        F.col("PANEL_PRG").isNotNull() & F.col("CANALE").isNotNull() & (F.col("DURATA_LIVE") > 0)
+    ).select("CANALE", "PANEL_PRG", month.alias("P")).distinct()
+    sides = viewers.select("CANALE", "PANEL_PRG", F.posexplode(F.array("P", F.col("P") + 1)).alias("BEFORE", "P"))
+    people = sides.groupBy("CANALE", "PANEL_PRG", "P").agg(F.min("BEFORE").alias("FIRST"), F.max("BEFORE").alias("LAST"))
+    return people.join(stayed, ["PANEL_PRG", "P"]).groupBy("P", "CANALE").agg(
+        F.count_if(F.col("FIRST") < F.col("LAST")).alias("KEPT"),
+        F.count_if(F.col("LAST") == 0).alias("GAINED"),
+        F.count_if(F.col("FIRST") == 1).alias("LOST"),
+    ).select(
+        F.floor(F.col("P") / 12).cast("int").alias("YEAR"), (F.col("P") % 12 + 1).cast("int").alias("MONTH"),
+        "CANALE", "KEPT", "GAINED", "LOST",
+    )
+
+
 def channel_sums(enriched: DataFrame, keys: list[str]) -> DataFrame:
     """Weighted minutes per ``keys`` plus ``CANALE``, null names included as their own group."""
     return enriched.groupBy(*keys, "CANALE").agg(F.sum("ASCOLTO_SPIEGATO").alias("WEIGHTED_MINUTES"))
@@ -388,6 +427,26 @@ SELECT DATA, CANALE, count(*) AS ROWS, count(DISTINCT PANEL_PRG) AS PERSONS,
 FROM E GROUP BY DATA, CANALE
 """)
 
+CHANNEL_DAILY_AUDIENCE_BY_DEVICE_SQL = on_enriched_sql("""
+SELECT DATA, CANALE, DESCRIZIONE_CLASSIFICAZIONE_DEVICE, sum(ASCOLTO_SPIEGATO) AS WEIGHTED_MINUTES,
+       coalesce(sum(ASCOLTO_SPIEGATO) FILTER (OTT = 'y'), 0) AS OTT_WEIGHTED_MINUTES
+FROM E WHERE DATA >= '20220501' GROUP BY ALL
+""")
+
+CHANNEL_AUDIENCE_TURNOVER_SQL = on_enriched_sql("""
+SELECT CAST(N // 12 AS INTEGER) AS YEAR, CAST(N % 12 + 1 AS INTEGER) AS MONTH, CANALE,
+       count(*) FILTER (NOW AND BEFORE) AS KEPT, count(*) FILTER (NOT BEFORE) AS GAINED,
+       count(*) FILTER (NOT NOW) AS LOST
+FROM (SELECT coalesce(A.N, B.N + 1) AS N, coalesce(A.CANALE, B.CANALE) AS CANALE,
+             coalesce(A.PANEL_PRG, B.PANEL_PRG) AS PERSON, A.N IS NOT NULL AS NOW, B.N IS NOT NULL AS BEFORE
+      FROM V A FULL JOIN V B ON A.CANALE = B.CANALE AND A.PANEL_PRG = B.PANEL_PRG AND A.N = B.N + 1)
+WHERE (N, PERSON) IN (SELECT (N, PERSON) FROM IN_PANEL) AND (N - 1, PERSON) IN (SELECT (N, PERSON) FROM IN_PANEL)
+GROUP BY N, CANALE
+""", """V AS (SELECT DISTINCT YEAR * 12 + MONTH - 1 AS N, CANALE, PANEL_PRG FROM EM
+      WHERE CANALE IS NOT NULL AND PANEL_PRG IS NOT NULL AND DURATA_LIVE > 0),
+IN_PANEL AS (SELECT DISTINCT CAST(substr(DATA, 1, 4) AS INTEGER) * 12 + CAST(substr(DATA, 5, 2) AS INTEGER) - 1 AS N,
+                    PANEL || PRG AS PERSON FROM P WHERE PANEL IS NOT NULL AND PRG IS NOT NULL)""")
+
 CHANNEL_DAILY_SHARE_SQL = on_enriched_sql("""
 SELECT G.DATA, G.CANALE, G.W AS WEIGHTED_MINUTES, CASE WHEN T.TOT <> 0 THEN G.W / T.TOT END AS SHARE
 FROM (SELECT DATA, CANALE, sum(ASCOLTO_SPIEGATO) AS W FROM E GROUP BY DATA, CANALE) G

@@ -58,20 +58,10 @@ NAME_MISSING = "none"
 
 
 def join_panel_statements(panel: DataFrame, statements: DataFrame) -> DataFrame:
-    """Every person-day of the panel with its statements; non-viewers keep null statement columns.
-
-    Written as the matched pairs plus the unmatched person-days (an anti
-    join) rather than one left outer join: both parts shuffle on the same key
-    and adaptive execution can split a hot person-day on either side of the
-    inner part, which it cannot do for the right side of an outer join.
-    """
-    stm = statements.drop("TIPO")
-    stm_cols = [c for c in STATEMENT_COLUMNS if c not in PANEL_COLUMNS]
-    matched = panel.join(stm, PERSON_DAY, "inner").select(*PANEL_COLUMNS, *stm_cols)
-    unmatched = panel.join(stm.select(*PERSON_DAY), PERSON_DAY, "left_anti").select(
-        *PANEL_COLUMNS, *[F.lit(None).cast("string").alias(c) for c in stm_cols]
+    """Every person-day of the panel with its statements; non-viewers keep null statement columns."""
+    return panel.join(statements.drop("TIPO"), PERSON_DAY, "left").select(
+        *PANEL_COLUMNS, *[c for c in STATEMENT_COLUMNS if c not in PANEL_COLUMNS]
     )
-    return matched.unionByName(unmatched)
 
 
 def enrich_viewing(panel: DataFrame, statements: DataFrame, channels: DataFrame, mapping: DataFrame,
@@ -132,26 +122,29 @@ def enrich_viewing(panel: DataFrame, statements: DataFrame, channels: DataFrame,
     return out
 
 
-def statement_times(statement_feed: DataFrame) -> DataFrame:
-    """Start, end and integer minutes of every distinct statement line (``src_file``, ``line_no``).
-
-    Repeated copies of a line are identical, so one is kept per line; the
-    de-duplication shuffles only the five columns needed.
-    """
-    lines = statement_feed.select("src_file", "line_no", "data", "orai_live", "durata_live").dropDuplicates(
-        ["src_file", "line_no"]
-    )
+def line_times(lines: DataFrame, *keep: str) -> DataFrame:
+    """Start, end and integer minutes of landed statement lines, with file, line and the columns to ``keep``."""
     minutes = parse_minutes("durata_live")
     start = broadcast_start("data", "orai_live")
     return lines.select(
         "src_file",
         "line_no",
+        *keep,
         start.alias("INI_STM_ts"),
         viewing_end(start, minutes).alias("END_STM_ts"),
         minutes.alias("DURATA_LIVE"),
     )
 
 
+def statement_times(statement_feed: DataFrame) -> DataFrame:
+    """Start, end and integer minutes of every distinct statement line (``src_file``, ``line_no``).
+
+    Repeated copies of a line are identical, so one is kept per line; the
+    de-duplication shuffles only the five columns needed.
+    """
+    return line_times(statement_feed.select("src_file", "line_no", "data", "orai_live", "durata_live").distinct())
+
+
 # Reference statements (DuckDB) over the whole span, person types I and G.
 def minutes_sql(c: str) -> str:
     return f"CASE WHEN regexp_full_match({c}, '-?[0-9]+') THEN TRY_CAST({c} AS INTEGER) END"

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from pyspark.mllib.linalg.distributed import CoordinateMatrix, MatrixEntry
 
-from panelview.operators.joins import small_side
 from panelview.plans.audience import on_enriched_sql, with_year_month
 from panelview.session import shared_folder
 
@@ -87,18 +86,19 @@ def audience_duplication(enriched: DataFrame, persons_per_block: int = 20_000) -
     person-by-channel matrix and multiplies it by its transpose, giving
     channel-pair counts without one row per person and pair. Block counts
     then add up per pair. The number of blocks grows with the audience so a
-    block's matrix stays bounded.
+    block's matrix stays bounded. The audience is kept in a checkpoint, since
+    its size, the pairs and the totals all need it.
     """
+    shared_folder(enriched.sparkSession)
     audience = with_year_month(
         enriched.where(F.col("CANALE").isNotNull() & F.col("PANEL_PRG").isNotNull() & (F.col("DURATA_LIVE") > 0))
-    ).select("YEAR", "MONTH", "CANALE", "PANEL_PRG").distinct()
+    ).select("YEAR", "MONTH", "CANALE", "PANEL_PRG").distinct().checkpoint()
     persons = audience.agg(F.approx_count_distinct("PANEL_PRG")).first()[0] or 0
     blocks = max(1, math.ceil(persons / persons_per_block))
     blocked = audience.withColumn("BLOCK", F.pmod(F.xxhash64("PANEL_PRG"), F.lit(blocks)))
     pairs = blocked.groupBy("YEAR", "MONTH", "BLOCK").applyInPandas(_block_cooccurrence, PAIR_SCHEMA)
     shared = pairs.groupBy("YEAR", "MONTH", "CANALE_A", "CANALE_B").agg(F.sum("SHARED").alias("SHARED"))
     sizes = audience.groupBy("YEAR", "MONTH", "CANALE").agg(F.count(F.lit(1)).alias("N"))
-    sizes = small_side(sizes)
     a = sizes.select("YEAR", "MONTH", F.col("CANALE").alias("CANALE_A"), F.col("N").alias("A_PERSONS"))
     b = sizes.select("YEAR", "MONTH", F.col("CANALE").alias("CANALE_B"), F.col("N").alias("B_PERSONS"))
     return shared.join(a, ["YEAR", "MONTH", "CANALE_A"]).join(b, ["YEAR", "MONTH", "CANALE_B"]).select(

@@ -7,6 +7,8 @@ with ``sequence`` and never pass through the driver.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,28 @@ def person_ranges(panel: DataFrame) -> DataFrame:
     )
 
 
+def panel_weight_drift(panel: DataFrame, tolerance: str = "0.2") -> DataFrame:
+    """Each person's weight per day next to that of their day before, and whether it jumped beyond a tolerance.
+
+    A person's weight on a day is the largest readable one; days without any
+    are passed over. ``tolerance`` is a share of the earlier weight, written
+    as a decimal, and compared in decimals: a change of exactly that share is
+    no jump.
+    """
+    weights = panel.where(F.col("PANEL").isNotNull() & F.col("PRG").isNotNull()).groupBy(*PERSON, "DATA").agg(
+        F.max(parse_weight("FAT_EXP")).alias("WEIGHT")
+    ).where(F.col("WEIGHT").isNotNull())
+    order = Window.partitionBy(*PERSON).orderBy("DATA")
+    paired = weights.withColumns({"PREV_DATA": F.lag("DATA").over(order), "PREV_WEIGHT": F.lag("WEIGHT").over(order)})
+    now, before = (F.col(c).try_cast("decimal(25,8)") for c in ("WEIGHT", "PREV_WEIGHT"))
+    jump = F.abs(now - before) > F.abs(before) * F.lit(Decimal(tolerance))
+    return paired.select(
+        *PERSON, "DATA", "WEIGHT", "PREV_DATA", "PREV_WEIGHT",
+        F.when(F.col("PREV_WEIGHT") != 0, (F.col("WEIGHT") - F.col("PREV_WEIGHT")) / F.col("PREV_WEIGHT")).alias("CHANGE"),
+        F.coalesce(jump, F.lit(False)).alias("JUMP"),
+    )
+
+
 def expand_days(panel: DataFrame) -> DataFrame:
     """One row per person and calendar day from their first to their last panel day."""
     days = person_ranges(panel).select(*PERSON, F.explode(days_between("FIRST", "LAST")).alias("D"))
@@ -110,6 +134,17 @@ FROM (SELECT PANEL, PRG, unnest(generate_series(date_trunc('month', F), date_tru
              AS M FROM R)
 """
 
+PANEL_WEIGHT_DRIFT_SQL = f"""WITH P AS ({LOAD_PANEL_SQL}),
+W AS (SELECT PANEL, PRG, DATA, max(TRY_CAST(FAT_EXP AS DOUBLE)) AS WEIGHT FROM P
+      WHERE PANEL IS NOT NULL AND PRG IS NOT NULL GROUP BY ALL HAVING WEIGHT IS NOT NULL),
+L AS (SELECT *, lag(DATA) OVER w AS PREV_DATA, lag(WEIGHT) OVER w AS PREV_WEIGHT
+      FROM W WINDOW w AS (PARTITION BY PANEL, PRG ORDER BY DATA))
+SELECT *, CASE WHEN PREV_WEIGHT <> 0 THEN (WEIGHT - PREV_WEIGHT) / PREV_WEIGHT END AS CHANGE,
+       coalesce(abs(CAST(WEIGHT AS DECIMAL(18,6)) - CAST(PREV_WEIGHT AS DECIMAL(18,6))) * 5
+                > abs(CAST(PREV_WEIGHT AS DECIMAL(18,6))), false) AS JUMP
+FROM L
+"""
+
 PANEL_MISSING_DAYS_SQL = f"""WITH {_RANGES}
 SELECT X.PANEL, X.PRG, X.DAY FROM XD X
 WHERE NOT EXISTS (SELECT 1 FROM P WHERE P.PANEL = X.PANEL AND P.PRG = X.PRG AND P.DATA = X.DAY)

@@ -7,9 +7,13 @@ import pytest
 from oracle import assert_same_rows, tables_dir
 from panelview import jobs
 from panelview.plans import audience as a
+from panelview.plans import panel
 
 CASES = [
     (jobs.channel_daily_audience, a.CHANNEL_DAILY_AUDIENCE_SQL),
+    (jobs.channel_daily_audience_by_device, a.CHANNEL_DAILY_AUDIENCE_BY_DEVICE_SQL),
+    (jobs.channel_audience_turnover, a.CHANNEL_AUDIENCE_TURNOVER_SQL),
+    (jobs.panel_weight_drift, panel.PANEL_WEIGHT_DRIFT_SQL),
     (jobs.channel_daily_share, a.CHANNEL_DAILY_SHARE_SQL),
     (jobs.channel_daily_reach, a.CHANNEL_DAILY_REACH_SQL),
     (jobs.hourly_channel_audience, a.HOURLY_CHANNEL_AUDIENCE_SQL),
