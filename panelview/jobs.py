@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from panelview.plans import audience, enrichment, flows, loaders, modeling, quality, stores
 from panelview.plans import panel as panel_plans
 from panelview.session import store_path
-from panelview.sources.layouts import FEED_END, FEED_START, STATEMENT_DATA_COLUMNS
-from panelview.sources.tables import Feeds
+from panelview.sources.layouts import FEED_END, FEED_START, STATEMENT_DATA_COLUMNS, TRIAL_START
+from panelview.sources.tables import TRIAL_STATEMENTS, Feeds, read_table
 
 
 class Inputs:
@@ -379,8 +379,14 @@ def panel_member_history(spark: SparkSession, tables_dir: str, store_root: str |
 
 
 def viewer_age_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Age-class predictions from monthly channel mix, with held-out persons marked."""
-    return modeling.viewer_age_model(_enriched(spark, tables_dir, "ETA11"))
+    """Age-class predictions from the monthly channel mix of the meter trial, with held-out persons marked."""
+    inputs = Inputs(spark, tables_dir)
+    span = TRIAL_START, FEED_END
+    trial = loaders.load_statements(read_table(spark, tables_dir, TRIAL_STATEMENTS), inputs.feeds.viewing_classes,
+                                    inputs.feeds.device_classes, *span)
+    panel = loaders.load_panel(inputs.feeds.panel, *span)
+    viewing = enrichment.enrich_viewing(panel, trial, inputs.channels(), inputs.mapping(), carry=("ETA11",))
+    return modeling.viewer_age_model(viewing)
 
 
 def viewer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelview.plans.audience import with_year_month
+from panelview.session import shared_folder
 
 PERSON_MONTH = ["YEAR", "MONTH", "PANEL_PRG"]
 
@@ -53,9 +54,11 @@ def viewer_age_model(enriched_with_age: DataFrame, min_df: int = 1, max_iter: in
 
     Trains a multinomial logistic regression on persons outside the held-out
     slice and returns predictions for every person-month with the label,
-    the prediction, its probability and whether the person was held out.
+    the prediction, its probability and whether the person was held out. The
+    features are kept in a checkpoint, since every fitting step reads them.
     """
-    data = held_out(channel_mix(enriched_with_age).join(person_month_labels(enriched_with_age), PERSON_MONTH))
+    shared_folder(enriched_with_age.sparkSession)
+    data = held_out(channel_mix(enriched_with_age).join(person_month_labels(enriched_with_age), PERSON_MONTH)).checkpoint()
     pipeline = Pipeline(stages=[
         CountVectorizer(inputCol="CHANNELS", outputCol="counts", minDF=min_df),
         Normalizer(inputCol="counts", outputCol="features", p=2.0),
@@ -90,7 +93,8 @@ def viewer_segments(enriched: DataFrame, k: int = 8, seed: int = 7) -> DataFrame
     Returns each person-month with its segment; ``segment_profiles`` names
     the channels that characterise each segment.
     """
-    mix = channel_mix(enriched)
+    shared_folder(enriched.sparkSession)
+    mix = channel_mix(enriched).checkpoint()
     pipeline = Pipeline(stages=[
         CountVectorizer(inputCol="CHANNELS", outputCol="counts", minDF=1),
         Normalizer(inputCol="counts", outputCol="features", p=2.0),

@@ -16,6 +16,8 @@ from dataclasses import dataclass
 # Default span of the feeds.
 FEED_START = dt.date(2018, 10, 1)
 FEED_END = dt.date(2022, 12, 31)
+# First day of the meter trial, which runs beside the regular feed.
+TRIAL_START = dt.date(2022, 7, 1)
 
 # Person types: I individual, G guest.
 DEFAULT_PERSON_TYPES = ("I", "G")

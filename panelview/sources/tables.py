@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 PANEL_DAYS = "panel_days"
 VIEWING_STATEMENTS = "viewing_statements"
+TRIAL_STATEMENTS = "trial_statements"
 VIEWING_CLASS_DAYS = "viewing_class_days"
 DEVICE_CLASS_DAYS = "device_class_days"
 CHANNEL_REGISTRY_LINES = "channel_registry_lines"
