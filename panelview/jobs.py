@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 from panelview.plans import audience, enrichment, flows, loaders, modeling, quality, stores
 from panelview.plans import panel as panel_plans
 from panelview.session import store_path
-from panelview.sources.layouts import FEED_END, FEED_START, STATEMENT_DATA_COLUMNS, TRIAL_START
+from panelview.sources import files
+from panelview.sources.layouts import (
+    DEFAULT_PERSON_TYPES,
+    FEED_END,
+    FEED_START,
+    NEW_LAYOUT_FROM,
+    REGISTRY_ROOTS,
+    STATEMENT_DATA_COLUMNS,
+    TRIAL_START,
+)
 from panelview.sources.tables import TRIAL_STATEMENTS, Feeds, read_table
 
 
@@ -81,6 +90,28 @@ def enrich_viewing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Inputs(spark, tables_dir).enriched()
 
 
+def enrich_from_files(spark: SparkSession, folder: str, start: dt.date = FEED_START, end: dt.date = FEED_END,
+                      types: str | Sequence[str] = DEFAULT_PERSON_TYPES) -> DataFrame:
+    """Enriched viewing straight from raw monthly text files.
+
+    ``folder`` holds ``panel``, ``statements``, ``viewing_class``, ``device_class`` and the
+    registries ``national``, ``local`` and ``circuit``, each with month folders, and the
+    overrides in ``overrides.csv``. Only months that the range touches are read, and a
+    missing one fails naming its folder.
+    """
+    classes_from = max(start, dt.date(*NEW_LAYOUT_FROM, 1))
+
+    def classes(name: str) -> DataFrame | None:
+        return files.read_monthly_feed(spark, f"{folder}/{name}", classes_from, end) if classes_from <= end else None
+
+    panel = loaders.load_panel(files.read_monthly_feed(spark, f"{folder}/panel", start, end), start, end, types)
+    statements = loaders.load_statements(files.read_monthly_feed(spark, f"{folder}/statements", start, end),
+                                         classes("viewing_class"), classes("device_class"), start, end, types)
+    registries = files.read_registry_lines(spark, [(r, f"{folder}/{r}") for r in REGISTRY_ROOTS], start, end)
+    mapping = loaders.load_channel_mapping(files.read_channel_overrides(spark, f"{folder}/overrides.csv"))
+    return enrichment.enrich_viewing(panel, statements, loaders.load_channels(registries, start, end), mapping)
+
+
 def join_panel_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Panel person-days with their statements, non-viewers kept."""
     inputs = Inputs(spark, tables_dir)
@@ -132,6 +163,30 @@ def hourly_channel_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audience.hourly_channel_audience(_enriched(spark, tables_dir))
 
 
+def audience_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted minutes per day and channel as known overnight, after a week and in the end."""
+    inputs = Inputs(spark, tables_dir)
+    landed = ("delivered_at",)
+    panel = loaders.load_panel(inputs.feeds.panel, keep=landed)
+    statements = loaders.load_statements(inputs.feeds.statements, inputs.feeds.viewing_classes,
+                                         inputs.feeds.device_classes, keep=landed)
+    return audience.audience_revisions(enrichment.enrich_viewing(
+        panel.withColumnRenamed("delivered_at", "PANEL_LANDED"),
+        statements.withColumnRenamed("delivered_at", "STATEMENT_LANDED"),
+        inputs.channels(), inputs.mapping(), carry=("PANEL_LANDED", "STATEMENT_LANDED"),
+    ))
+
+
+def household_co_viewing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes watched per day and channel, and those watched together at home."""
+    return audience.household_co_viewing(_enriched(spark, tables_dir, "PANEL", "PRG"))
+
+
+def campaign_slot_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten channel-hours a month that together reach the most people."""
+    return audience.campaign_slot_plan(_enriched(spark, tables_dir))
+
+
 def minute_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted audience per minute and channel."""
     return audience.minute_audience(_enriched(spark, tables_dir))

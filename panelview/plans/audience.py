@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from panelview.functions.clocks import at_wall_minutes, parse_minutes, wall_minutes
 from panelview.functions.codes import person_key
-from panelview.functions.days import month_of, period_index, year_of
+from panelview.functions.days import month_of, parse_day, period_index, year_of
 from panelview.functions.measures import OTHER_CHANNEL, parse_weight
 from panelview.plans.enrichment import ENRICHED_WITH_SQL
+from panelview.session import shared_folder
 from panelview.sources.layouts import NEW_LAYOUT_FROM
 
 
@@ -148,6 +149,98 @@ def hourly_channel_audience(enriched: DataFrame) -> DataFrame:
     return sums.select(at_wall_minutes(F.col("H") * 60).alias("HOUR"), "CANALE", "WEIGHTED_MINUTES", "VIEWINGS")
 
 
+def audience_revisions(enriched: DataFrame) -> DataFrame:
+    """Weighted minutes per day and channel as known overnight, after a week and in the end.
+
+    ``enriched`` carries PANEL_LANDED and STATEMENT_LANDED; a viewing is known once
+    both its rows have landed. Overnight figures close at 00:00 UTC of the second day
+    after the broadcast day, the week's at that of the eighth. REVISION is the final
+    figure over the overnight one.
+    """
+    known = F.unix_micros(F.greatest("PANEL_LANDED", "STATEMENT_LANDED"))
+    day = F.unix_date(parse_day("DATA")).cast("bigint")
+
+    def minutes(rows):
+        return F.coalesce(F.sum(F.when(rows, F.col("ASCOLTO_SPIEGATO"))), F.lit(0.0))
+
+    return enriched.where(F.col("CANALE").isNotNull()).groupBy("DATA", "CANALE").agg(
+        minutes(known < (day + 2) * 86_400_000_000).alias("OVERNIGHT_MINUTES"),
+        minutes(known < (day + 8) * 86_400_000_000).alias("WEEK_MINUTES"),
+        minutes(F.lit(True)).alias("FINAL_MINUTES"),
+    ).withColumn("REVISION", ratio(F.col("FINAL_MINUTES"), F.col("OVERNIGHT_MINUTES")))
+
+
+def household_co_viewing(enriched: DataFrame) -> DataFrame:
+    """Minutes watched per day and channel, and those that people of one household watched together.
+
+    ``enriched`` carries PANEL and PRG. One shuffle brings a household's day together.
+    There each person's viewings of a channel are cut so that none overlap, and the
+    people watching are counted from one start or end to the next. SHARED_SHARE weighs
+    each minute by the person's largest weight of the day; people without one don't count.
+    """
+    person, home = ["DATA", "PANEL", "PRG"], ["DATA", "PANEL", "CANALE"]
+    viewings = enriched.where(
+        F.col("CANALE").isNotNull() & F.col("INI_STM_ts").isNotNull() & F.col("END_STM_ts").isNotNull()
+        & (F.col("DURATA_LIVE") > 0)
+    ).select(
+        *person, "CANALE", F.col("FAT_EXP").try_cast("decimal(28,10)").alias("W"),
+        wall_minutes("INI_STM_ts").cast("bigint").alias("FROM"), wall_minutes("END_STM_ts").cast("bigint").alias("TO"),
+    )
+    earlier = Window.partitionBy(*person, "CANALE").orderBy("FROM", "TO").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = viewings.repartition("DATA", "PANEL").withColumns({
+        "W": F.coalesce(F.max("W").over(Window.partitionBy(*person)), F.lit(0)),
+        "FROM": F.greatest("FROM", F.max("TO").over(earlier)),
+    }).where("FROM < TO")
+    changes = pieces.select(*home, F.inline(F.array(
+        F.struct(F.col("FROM").alias("AT"), F.lit(1).alias("N"), F.col("W").alias("W")),
+        F.struct(F.col("TO").alias("AT"), F.lit(-1).alias("N"), (-F.col("W")).alias("W")),
+    ))).groupBy(*home, "AT").agg(F.sum("N").alias("N"), F.sum("W").alias("W"))
+    along = Window.partitionBy(*home).orderBy("AT")
+    so_far = along.rowsBetween(Window.unboundedPreceding, 0)
+    length = F.lead("AT").over(along) - F.col("AT")
+    levels = changes.select(
+        "DATA", "CANALE", F.sum("N").over(so_far).alias("N"), F.sum("W").over(so_far).cast("double").alias("W"),
+        length.alias("LENGTH"),
+    ).where("N > 0")
+    minutes, weighted, together = F.col("N") * F.col("LENGTH"), F.col("W") * F.col("LENGTH"), F.col("N") > 1
+    return levels.groupBy("DATA", "CANALE").agg(
+        F.sum(minutes).alias("PERSON_MINUTES"),
+        F.sum(F.when(together, minutes).otherwise(0)).alias("SHARED_MINUTES"),
+        ratio(F.sum(F.when(together, weighted).otherwise(0.0)), F.sum(weighted)).alias("SHARED_SHARE"),
+    )
+
+
+def campaign_slot_plan(enriched: DataFrame, picks: int = 10) -> DataFrame:
+    """The channel-hours of each month that together reach the most people, chosen one after another.
+
+    Each pick reaches the most people whom earlier ones missed; ties go to the
+    smaller channel name, then the earlier hour. A person's slots of a month lie in one
+    row, so a pick only filters people and counts slots. Picks are a few rows a month.
+    """
+    shared_folder(enriched.sparkSession)
+    month = ["YEAR", "MONTH"]
+    viewings = with_year_month(enriched).where(
+        F.col("PANEL_PRG").isNotNull() & F.col("CANALE").isNotNull() & F.col("INI_STM_ts").isNotNull()
+        & F.col("END_STM_ts").isNotNull() & (F.col("DURATA_LIVE") > 0)
+    )
+    hours = F.sequence(F.floor(wall_minutes("INI_STM_ts") / 60), F.floor((wall_minutes("END_STM_ts") - 1) / 60))
+    slots = viewings.select(*month, "PANEL_PRG", "CANALE", F.explode(hours).alias("H"))
+    slot = F.struct("CANALE", F.pmod("H", F.lit(24)).cast("int").alias("HOUR"))
+    people = slots.groupBy(*month, "PANEL_PRG").agg(F.collect_set(slot).alias("SLOTS")).drop("PANEL_PRG").checkpoint()
+    plan = None
+    for pick in range(1, picks + 1):
+        missed = people
+        if plan is not None:
+            taken = plan.groupBy(*month).agg(F.collect_list(F.struct("CANALE", "HOUR")).alias("TAKEN"))
+            missed = people.join(F.broadcast(taken), month).where(~F.arrays_overlap("SLOTS", "TAKEN"))
+        counts = missed.select(*month, F.inline("SLOTS")).groupBy(*month, "CANALE", "HOUR").agg(F.count("*").alias("N"))
+        best = counts.groupBy(*month).agg(F.min(F.struct((-F.col("N")).alias("N"), "CANALE", "HOUR")).alias("BEST"))
+        best = best.select(*month, F.lit(pick).alias("PICK"), "BEST.CANALE", "BEST.HOUR", (-F.col("BEST.N")).alias("NEW_PERSONS"))
+        plan = (best if plan is None else plan.union(best)).coalesce(1).checkpoint()
+    so_far = Window.partitionBy(*month).orderBy("PICK").rowsBetween(Window.unboundedPreceding, 0)
+    return plan.withColumn("TOTAL_PERSONS", F.sum("NEW_PERSONS").over(so_far))
+
+
 def minute_audience(enriched: DataFrame) -> DataFrame:
     """Weighted persons watching each channel in every minute.
 
@@ -610,3 +703,16 @@ FROM (SELECT DATA, MINUTES, count(*) OVER (PARTITION BY DATA ORDER BY MINUTES RA
 WHERE CUM * 10 >= K * TOTAL
 GROUP BY DATA, K
 """
+
+HOUSEHOLD_CO_VIEWING_SQL = f"""
+WITH {ENRICHED_WITH_SQL},
+VIEWED AS (SELECT * FROM E WHERE CANALE IS NOT NULL AND INI_STM_ts IS NOT NULL AND END_STM_ts IS NOT NULL AND DURATA_LIVE > 0),
+WEIGHTS AS (SELECT DATA, PANEL, PRG, max(FAT_EXP) AS W FROM VIEWED GROUP BY ALL),
+WATCHED AS (
+  SELECT DISTINCT DATA, CANALE, PANEL, PRG, unnest(range(INI_STM_ts, END_STM_ts, INTERVAL 1 MINUTE)) AS MINUTE_TS FROM VIEWED
+),
+COUNTED AS (SELECT *, count(*) OVER (PARTITION BY DATA, CANALE, PANEL, MINUTE_TS) AS N FROM WATCHED)
+SELECT DATA, CANALE, count(*) AS PERSON_MINUTES, count(*) FILTER (N > 1) AS SHARED_MINUTES,
+       CASE WHEN sum(W) <> 0 THEN coalesce(sum(W) FILTER (N > 1), 0) / sum(W) END AS SHARED_SHARE
+FROM COUNTED JOIN WEIGHTS USING (DATA, PANEL, PRG) GROUP BY DATA, CANALE
+"""

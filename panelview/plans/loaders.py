@@ -79,28 +79,30 @@ def load_classes(class_feed: DataFrame, kind: str, start: dt.date = FEED_START,
 
 def load_statements(statement_feed: DataFrame, viewing_class_feed: DataFrame, device_class_feed: DataFrame,
                     start: dt.date = FEED_START, end: dt.date = FEED_END,
-                    types: str | Sequence[str] = DEFAULT_PERSON_TYPES, check_months: bool = True) -> DataFrame:
+                    types: str | Sequence[str] = DEFAULT_PERSON_TYPES, check_months: bool = True,
+                    keep: Sequence[str] = ()) -> DataFrame:
     """Live and time-shifted statements in one layout, with the day's class descriptions.
 
     Old-layout months get null class columns; each statement is paired with
     every lookup row of its day and code (left joins, so unknown codes keep a
     null description). The lookups are read only when the range reaches the
-    new layout; the output schema is the same either way.
+    new layout; the output schema is the same either way. ``keep`` appends landed
+    columns such as ``delivered_at``.
     """
     months = statement_feed.where(in_file_months(start, end))
     if check_months:
         require_months(months, start, end, "statements")
     rows = filter_person_type(filter_date_range(months, start, end), types)
     rows = rows.where(F.col("tipo_stm").isin(list(STATEMENT_TYPES)))
-    statements = rows.select(*statement_layout_columns(rows))
+    statements = rows.select(*statement_layout_columns(rows), *keep)
     if (end.year, end.month) < NEW_LAYOUT_FROM:
-        return statements.select(*statements.columns, *null_columns(STATEMENT_COLUMNS[-2:]))
+        return statements.select("*", *null_columns(STATEMENT_COLUMNS[-2:])).select(*STATEMENT_COLUMNS, *keep)
     device = small_side(load_classes(device_class_feed, "DEVICE", start, end))
     viewing = small_side(load_classes(viewing_class_feed, "ASCOLTO", start, end))
     joined = statements.join(device, ["DATA", "CLASSIFICAZIONE_DEVICE"], "left").join(
         viewing, ["DATA", "CLASSIFICAZIONE_ASCOLTO"], "left"
     )
-    return joined.select(*STATEMENT_COLUMNS)
+    return joined.select(*STATEMENT_COLUMNS, *keep)
 
 
 def registry_lines_in_range(registry_lines: DataFrame, start: dt.date, end: dt.date,

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelview.sources.layouts import landed_name
+from panelview.sources.layouts import STATEMENT_DATA_COLUMNS, landed_name
 
 
 def months_in_range(start: dt.date, end: dt.date) -> list[tuple[int, int]]:
@@ -41,18 +41,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def read_numbered_lines(spark: SparkSession, root: str, start: dt.date, end: dt.date) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, root: str, start: dt.date | None = None,
+                        end: dt.date | None = None) -> DataFrame:
     """Every line of the month folders a range touches: value, src_file, delivered_at, year, month and line_no.
 
     Lines are numbered from 1 within their file. Spark reads a large file in
     blocks; only the number of lines of each block is added up, so no file
-    has to fit one task. A missing month folder fails naming it.
+    has to fit one task. A missing month folder fails naming it. Without a range
+    all files below ``root`` are read.
     """
+    if start is None or end is None:
+        return _numbered(spark.read.option("recursiveFileLookup", "true").text(root))
     folders = [month_folder(root, y, m) for y, m in months_in_range(start, end)]
     missing = [f for f in folders if not path_exists(spark, f)]
     if missing:
         raise FileNotFoundError(f"no files in {', '.join(missing)}")
-    lines = spark.read.text(folders).select(
+    return _numbered(spark.read.text(folders))
+
+
+def _numbered(text: DataFrame) -> DataFrame:
+    lines = text.select(
         "value",
         F.col("_metadata.file_path").alias("src_file"),
         F.col("_metadata.file_modification_time").alias("delivered_at"),
@@ -70,7 +78,8 @@ def read_numbered_lines(spark: SparkSession, root: str, start: dt.date, end: dt.
     )
 
 
-def read_monthly_feed(spark: SparkSession, root: str, start: dt.date, end: dt.date) -> DataFrame:
+def read_monthly_feed(spark: SparkSession, root: str, start: dt.date | None = None,
+                      end: dt.date | None = None) -> DataFrame:
     """Landed rows of every month folder a range touches, each file under its own header.
 
     Adds ``year`` and ``month`` of the folder, the file path as ``src_file``,
@@ -78,7 +87,8 @@ def read_monthly_feed(spark: SparkSession, root: str, start: dt.date, end: dt.da
     modification time as ``delivered_at``. A record is one line; values may
     hold separators and quotes when quoted, ``""`` is an empty text and
     nothing is null. Columns that a file lacks are null in its rows; blank
-    lines are left out. A missing month folder fails naming it.
+    lines are left out. A missing month folder fails naming it. Without a range
+    all months are read.
     """
     lines = read_numbered_lines(spark, root, start, end)
     headers = lines.where("line_no = 1").select("src_file", F.regexp_replace("value", "^\ufeff", "").alias("_header"))
@@ -88,7 +98,7 @@ def read_monthly_feed(spark: SparkSession, root: str, start: dt.date, end: dt.da
     }
     width = max(map(len, layouts.values()), default=0)
     if not width:
-        raise FileNotFoundError(f"no files with a header in {root} from {start} to {end}")
+        raise FileNotFoundError(f"no files with a header in {root}" + (f" from {start} to {end}" if start else ""))
     # A null marker other than the empty text keeps "" apart from nothing.
     options = {"sep": "|", "escape": '"', "nullValue": "\0"}
     record = F.from_csv("value", ", ".join(f"_{i} string" for i in range(width)), options)
@@ -106,6 +116,21 @@ def read_monthly_feed(spark: SparkSession, root: str, start: dt.date, end: dt.da
     return rows.select(*[field(n).alias(n) for n in names], "year", "month", "src_file", "line_no", "delivered_at")
 
 
+def land_statement_files(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Write all statement files below ``root`` as one table, by month, and return it.
+
+    Each record keeps its eleven columns as text, the path of its file from the
+    statement folder on and its line there. Nothing is filtered; columns that a file
+    lacks are null.
+    """
+    rows = read_monthly_feed(spark, root)
+    path = F.regexp_extract("src_file", r"[^/]+/year=\d+/month=\d+/[^/]+$", 0)
+    columns = [F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in STATEMENT_DATA_COLUMNS]
+    landed = rows.select(path.alias("src_file"), "line_no", "year", "month", *columns)
+    landed.write.partitionBy("year", "month").parquet(table)
+    return spark.read.schema(landed.schema).parquet(table).select(*landed.columns)
+
+
 def read_registry_lines(spark: SparkSession, roots: Sequence[tuple[str, str]], start: dt.date,
                         end: dt.date) -> DataFrame:
     """Landed registry lines of every (root name, root folder) for every month a range touches.

@@ -18,6 +18,7 @@ CASES = [
     (jobs.channel_daily_reach, a.CHANNEL_DAILY_REACH_SQL),
     (jobs.hourly_channel_audience, a.HOURLY_CHANNEL_AUDIENCE_SQL),
     (jobs.minute_audience, a.MINUTE_AUDIENCE_SQL),
+    (jobs.household_co_viewing, a.HOUSEHOLD_CO_VIEWING_SQL),
     (jobs.person_daily_viewing, a.PERSON_DAILY_VIEWING_ONLY_SQL),
     (jobs.daily_viewing_time, a.DAILY_VIEWING_TIME_SQL),
     (jobs.audience_by_demographic, a.AUDIENCE_BY_DEMOGRAPHIC_SQL),
