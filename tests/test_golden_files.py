@@ -174,3 +174,12 @@ def test_lines_of_a_file_read_in_blocks_are_numbered_through(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
     assert len(rows) == 3500
     assert all(int(r.data) == r.line_no for r in rows)
+
+
+def test_landed_statements_can_be_traced_to_file_and_line(spark, feeds, tmp_path):
+    rows = files.land_statement_files(spark, f"{feeds}/statements", str(tmp_path / "landed")).collect()
+    april, may = "statements/year=2022/month=04/a.csv", "statements/year=2022/month=05/a.csv"
+    assert sorted((r.src_file, r.line_no) for r in rows) == [(april, n) for n in range(2, 5)] + [(may, n) for n in range(2, 14)]
+    late = next(r for r in rows if (r.src_file, r.line_no) == (may, 9))
+    assert (late.year, late.month, late.emittente, late.durata_live, late.classificazione_device) == (2022, 5, "0001", None, "1")
+    assert all(r.classificazione_device is None for r in rows if r.src_file == april)
