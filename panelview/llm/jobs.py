@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelview.llm import archives, packing, quality, sampling, simhash, templates, vectors
+from panelview.llm import archives, byte_tokens, filter_audit, packing, quality, sampling, simhash, templates, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +69,20 @@ def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
     history = archives.capture_history(_table(spark, folder, "pages"))
     first = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return history.select(*first, *[c for c in history.columns if c not in first])
+
+
+def byte_level_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of byte-level BPE ids, with digests of the ids and of the bytes that they decode to."""
+    ranks = tokenizer_path("byte_bpe_50k.tiktoken")
+    docs = byte_tokens.with_token_ids(_table(spark, folder, "documents").select("doc_id", "text"), ranks)
+    return byte_tokens.with_decoded_bytes(docs.drop("text"), ranks).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove in each language, in every order of application."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
