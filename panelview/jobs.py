@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelview.plans import audience, enrichment, flows, loaders, modeling, quality, stores
+from panelview.plans import audience, enrichment, flows, loaders, modeling, nightly, quality, stores
 from panelview.plans import panel as panel_plans
 from panelview.session import store_path
 from panelview.sources import files
@@ -415,6 +415,13 @@ def enriched_viewing_build(spark: SparkSession, tables_dir: str, start: dt.date
     return stores.read_monthly_table(spark, table, enrichment.ENRICHED_SCHEMA)
 
 
+def nightly_enrichment_run(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Take in whatever landed since the last run, bring the stored viewing up to date and return the run log."""
+    feeds = Inputs(spark, tables_dir).feeds
+    table = store_path(spark, "nightly_viewing", tables_dir, store_root)
+    return nightly.take_in(spark, f"{table}/{nightly.lookup_print(feeds)}", feeds)
+
+
 def channel_dictionary_merge(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Merge registry months one at a time into a stored dictionary and return it."""
     lines = Inputs(spark, tables_dir).feeds.registry_lines
