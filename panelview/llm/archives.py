@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelview.llm.storage import fresh_folder, stored
@@ -72,25 +72,46 @@ def record(page_id: int, url: str | None, captured: str, payload: bytes, first:
     return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + body + b"\r\n\r\n", 5, mtime=0)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the file system that Spark takes it to be on."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return str(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(found))
+
+
+def arrow_uri(uri: str) -> str:
+    """A qualified path under the name that Arrow has for its file system."""
+    return re.sub(r"^s3[an]://", "s3://", uri)
+
+
+def capture_time(pages: DataFrame, default: str) -> Column:
+    """Time of each page in ISO form and UTC; ``default`` where it has none, or none that can be read."""
+    if "captured" not in pages.columns:
+        return F.lit(default)
+    utc = F.to_utc_timestamp(F.col("captured").try_cast("timestamp"), F.current_timezone())
+    return F.coalesce(F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit(default))
+
+
 def write_archives(pages: DataFrame, min_revisit_bytes: int = 0, captured: str = "2000-01-01T00:00:00Z") -> DataFrame:
     """Write ``pages`` (page_id, url, html) as WARC archives in the shared folder and list them (archive, records).
 
     A null html is an empty payload. Of pages with equal payloads of at least
-    ``min_revisit_bytes`` the smallest page_id is the response. Each archive is sorted
+    ``min_revisit_bytes`` the smallest page_id is the response; rows that share that id
+    are responses too, and so is every page without an id. Each archive is sorted
     by URL key. ``captured`` is the time of pages that carry none in a column of
-    that name. The list names the files of finished tasks only, so files that a
+    that name (a timestamp, or text that reads as one). The list names the files of finished tasks only, so files that a
     lost task left behind are never read.
     """
-    folder = fresh_folder(pages.sparkSession, "warc")
-    time = F.coalesce(F.col("captured").cast("string"), F.lit(captured)) if "captured" in pages.columns else F.lit(captured)
-    rows = with_host_and_path(pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), time.alias("captured")))
+    folder = qualified(pages.sparkSession, fresh_folder(pages.sparkSession, "warc"))
+    html = F.coalesce("html", F.lit(""))
+    rows = with_host_and_path(pages.select("page_id", "url", html.alias("html"), capture_time(pages, captured).alias("captured")))
+    rows = rows.withColumn("digest", F.sha1("html"))
     long_enough = F.octet_length("html") >= min_revisit_bytes
-    digests = stored(rows.where(long_enough).select("page_id", F.sha1("html").alias("digest")), "payload-digests")
+    digests = stored(rows.where(long_enough).select("page_id", "digest"), "payload-digests")
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    revisits = digests.join(firsts, "digest").where("page_id > first").select("page_id", "first").distinct()
+    revisits = digests.join(firsts, "digest").where("page_id > first").select("page_id", "digest", "first").distinct()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = fs.FileSystem.from_uri(arrow_uri(folder))
         store.create_dir(root, recursive=True)
         out, name, written, records = None, "", 0, 0
         for batch in batches:
@@ -110,7 +131,7 @@ def write_archives(pages: DataFrame, min_revisit_bytes: int = 0, captured: str =
             yield pa.RecordBatch.from_pydict({"archive": [f"{folder}/{name}"], "records": [records]})
 
     ordered = (
-        rows.join(revisits, "page_id", "left")
+        rows.join(revisits, ["page_id", "digest"], "left")
         .withColumns({"url_key": url_key(F.col("host"), F.col("path")), "html": F.col("html").cast("binary")})
         .sortWithinPartitions("url_key", "captured", "page_id")
         .select("page_id", "url", "captured", "html", "first")
@@ -141,7 +162,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p for batch in batches for p in batch["archive"].to_pylist()):
-            store, file = fs.FileSystem.from_uri(path)
+            store, file = fs.FileSystem.from_uri(arrow_uri(path))
             rows: list[tuple] = []
             with store.open_input_stream(file, compression=None) as stream:
                 for at, (head, block) in enumerate(records_of(stream)):
@@ -149,7 +170,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
                     fresh = head["WARC-Type"] == "response"
                     size = len(payload) if fresh else int(re.search(rb"Content-Length: (\d+)", http)[1])
                     digest = payload_digest(payload) if fresh else head["WARC-Payload-Digest"].removeprefix("sha1:")
-                    page = int(number.search(head["WARC-Record-ID"])[0])
+                    named = number.search(head["WARC-Record-ID"])
+                    page = int(named[0]) if named else None
                     first = None if fresh else int(number.search(head["WARC-Refers-To"])[0])
                     target = head["WARC-Target-URI"]
                     rows.append((path, at, None, target, head["WARC-Date"], page, size, digest, head["WARC-Type"], first))
@@ -211,7 +233,9 @@ def merge_captures(captures: DataFrame) -> DataFrame:
             return
         table = pa.Table.from_batches(parts)
         run = table["run"].to_pylist()
-        keys = list(zip(*(table[c].to_pylist() for c in ("url_key", "captured", "page_id")), range(len(run))))
+        # Pages without an id come first, as in Spark's order.
+        pages = [(page is not None, page) for page in table["page_id"].to_pylist()]
+        keys = list(zip(table["url_key"].to_pylist(), table["captured"].to_pylist(), pages, range(len(run))))
         cuts = [0, *(i for i in range(1, len(run)) if run[i] != run[i - 1]), len(run)]
         order = [key[-1] for key in merge_runs([iter(keys[a:b]) for a, b in zip(cuts, cuts[1:])])]
         yield from table.take(pa.array(order)).to_batches(max_chunksize=10_000)

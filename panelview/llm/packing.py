@@ -182,7 +182,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, gr
         return part[["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"]]
 
     pieces = tokenised_pieces(docs, tokenizer, sequence)
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    # Pieces without a doc_id are told apart by their tokens, so that they spread over the groups too.
+    own = F.coalesce("doc_id", F.xxhash64("ids"))
+    dealt = pieces.withColumn("group", F.pmod(F.xxhash64(own, "piece"), F.lit(groups)))
     return dealt.groupBy("group").applyInPandas(
         pack, "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
     )

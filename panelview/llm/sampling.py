@@ -190,14 +190,14 @@ def with_sampled_pieces(docs: DataFrame, model: str, key: str = "doc_id", sharpn
         lattice = piece_lattice(model, sharpness)
         for batch in batches:
             for part in text_slices(batch, most=TEXT_AT_ONCE):
-                ids, starts = lattice.sample(part["text"], part["_key"].to_numpy())
+                ids, starts = lattice.sample(part["text"], part.column(len(kept)).to_numpy())
                 pieces = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), pieces], names=[*kept, "pieces"])
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], pieces], names=[*kept, "pieces"])
 
     rows = docs.drop("pieces")
     kept = rows.columns
     schema = T.StructType([*rows.schema.fields, T.StructField("pieces", T.ArrayType(T.IntegerType()))])
-    return rows.withColumn("_key", F.xxhash64(key)).mapInArrow(sample, schema)
+    return rows.select("*", F.xxhash64(key)).mapInArrow(sample, schema)
 
 
 def with_decoded_pieces(docs: DataFrame, model: str) -> DataFrame:

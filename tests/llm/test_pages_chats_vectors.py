@@ -113,3 +113,31 @@ def test_components_of_long_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3), (200, 150), (150, 200)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(1, 61)} | {i: 100 for i in range(101, 140)} | {200: 150}
+
+
+def test_archives_keep_pages_with_repeated_or_missing_ids(spark):
+    rows = [(5, "A"), (5, "BBB"), (1, "A"), (2, "BBB"), (5, "A"), (None, "A"), (None, None), (3, "")]
+    pages = spark.createDataFrame([(i, f"https://example.com/{i}", h) for i, h in rows], "page_id long, url string, html string")
+    got = sorted(((r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to) for r in archives.capture_history(pages).collect()), key=str)
+    assert got == sorted(
+        [(5, 1, "revisit", 1), (5, 3, "revisit", 2), (5, 1, "revisit", 1), (1, 1, "response", None), (2, 3, "response", None),
+         (0, 1, "response", None), (0, 0, "response", None), (3, 0, "response", None)], key=str,
+    )
+
+
+def test_captures_of_one_address_are_in_order_of_time(spark):
+    rows = [(1, "2020-05-01 10:00:00"), (2, "2019-12-31 23:59:59"), (3, None), (4, "2020-02-30 10:00:00")]
+    pages = spark.createDataFrame(rows, "page_id long, captured string").selectExpr(
+        "page_id", "'https://example.com/' as url", "string(page_id) as html", "try_cast(captured as timestamp) as captured"
+    )
+    got = [(r.captured, r.page_id) for r in archives.capture_history(pages).collect()]
+    assert got == [
+        ("2000-01-01T00:00:00Z", 3), ("2000-01-01T00:00:00Z", 4), ("2019-12-31T23:59:59Z", 2), ("2020-05-01T10:00:00Z", 1),
+    ]
+
+
+def test_archive_paths_are_those_of_spark(spark):
+    assert archives.qualified(spark, "/some/folder") == "file:/some/folder"
+    assert archives.qualified(spark, "file:///some/folder") == "file:/some/folder"
+    assert archives.arrow_uri("s3a://bucket/folder") == "s3://bucket/folder"
+    assert archives.arrow_uri("hdfs://host:8020/folder") == "hdfs://host:8020/folder"
