@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelview.plans import audience, enrichment, flows, loaders, modeling, nightly, quality, stores
+from panelview.plans import audience, enrichment, flows, history, loaders, modeling, nightly, quality, stores
 from panelview.plans import panel as panel_plans
 from panelview.session import store_path
 from panelview.sources import files
@@ -362,6 +362,21 @@ def channel_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.channel_name_history(loaders.registry_lines_in_range(lines, FEED_START, FEED_END))
 
 
+def class_descriptions_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statements with the latest class descriptions known on their day."""
+    feeds = Inputs(spark, tables_dir).feeds
+    return history.class_descriptions_as_of(loaders.load_coded_statements(feeds.statements),
+                                            loaders.load_classes(feeds.device_classes, "DEVICE"),
+                                            loaders.load_classes(feeds.viewing_classes, "ASCOLTO"))
+
+
+def channel_names_valid_then(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched viewing with the channel names of its own time."""
+    inputs = Inputs(spark, tables_dir)
+    parsed = loaders.registry_lines_in_range(inputs.feeds.registry_lines, FEED_START, FEED_END)
+    return history.channel_names_valid_then(inputs.enriched(carry=("NAME_SOURCE",)), parsed)
+
+
 def channel_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Codes with several names in one month."""
     lines = Inputs(spark, tables_dir).feeds.registry_lines

@@ -1,7 +1,7 @@
 """Join helpers.
 
 Lookups (class lists, channel overrides, the channel dictionary) are broadcast
-only after their row count is proven below a bound; above it the join falls
+only after their size in bytes is proven below a bound; above it the join falls
 back to a shuffle join that Spark plans by size and adaptive execution may
 still turn into a broadcast at run time.
 """
@@ -11,15 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest lookup, in bytes of its values, that is broadcast to every task.
+BROADCAST_BYTES = 64 << 20
+# What a value takes besides its text.
+VALUE_BYTES = 16
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits(df: DataFrame, most: int) -> bool:
+    """True when the values of ``df`` take at most ``most`` bytes; reads no more rows than could fit."""
+    rows = most // (VALUE_BYTES * max(1, len(df.columns)))
+    width = sum((F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in df.columns), F.lit(0))
+    size = df.limit(rows + 1).agg(F.count("*").alias("n"), F.coalesce(F.sum(width), F.lit(0)).alias("text")).first()
+    return size["n"] * VALUE_BYTES * len(df.columns) + size["text"] <= most
 
 
-def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def small_side(df: DataFrame, most: int = BROADCAST_BYTES) -> DataFrame:
     """``df`` marked for broadcast when its size is proven small, unchanged otherwise."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+    return F.broadcast(df) if fits(df, most) else df

@@ -77,24 +77,33 @@ def load_classes(class_feed: DataFrame, kind: str, start: dt.date = FEED_START,
     )
 
 
+def load_coded_statements(statement_feed: DataFrame, start: dt.date = FEED_START, end: dt.date = FEED_END,
+                          types: str | Sequence[str] = DEFAULT_PERSON_TYPES, check_months: bool = True,
+                          keep: Sequence[str] = ()) -> DataFrame:
+    """Live and time-shifted statements in one layout, with class codes but not their descriptions.
+
+    Old-layout months get null class columns. ``keep`` appends landed columns such as ``delivered_at``.
+    """
+    months = statement_feed.where(in_file_months(start, end))
+    if check_months:
+        require_months(months, start, end, "statements")
+    rows = filter_person_type(filter_date_range(months, start, end), types)
+    rows = rows.where(F.col("tipo_stm").isin(list(STATEMENT_TYPES)))
+    return rows.select(*statement_layout_columns(rows), *keep)
+
+
 def load_statements(statement_feed: DataFrame, viewing_class_feed: DataFrame, device_class_feed: DataFrame,
                     start: dt.date = FEED_START, end: dt.date = FEED_END,
                     types: str | Sequence[str] = DEFAULT_PERSON_TYPES, check_months: bool = True,
                     keep: Sequence[str] = ()) -> DataFrame:
     """Live and time-shifted statements in one layout, with the day's class descriptions.
 
-    Old-layout months get null class columns; each statement is paired with
-    every lookup row of its day and code (left joins, so unknown codes keep a
-    null description). The lookups are read only when the range reaches the
+    Each statement is paired with every lookup row of its day and code (left joins,
+    so unknown codes keep a null description). The lookups are read only when the range reaches the
     new layout; the output schema is the same either way. ``keep`` appends landed
     columns such as ``delivered_at``.
     """
-    months = statement_feed.where(in_file_months(start, end))
-    if check_months:
-        require_months(months, start, end, "statements")
-    rows = filter_person_type(filter_date_range(months, start, end), types)
-    rows = rows.where(F.col("tipo_stm").isin(list(STATEMENT_TYPES)))
-    statements = rows.select(*statement_layout_columns(rows), *keep)
+    statements = load_coded_statements(statement_feed, start, end, types, check_months, keep)
     if (end.year, end.month) < NEW_LAYOUT_FROM:
         return statements.select("*", *null_columns(STATEMENT_COLUMNS[-2:])).select(*STATEMENT_COLUMNS, *keep)
     device = small_side(load_classes(device_class_feed, "DEVICE", start, end))
@@ -162,8 +171,7 @@ FROM device_class_days
 WHERE year * 100 + month BETWEEN 202205 AND 202212
 """
 
-LOAD_STATEMENTS_SQL = f"""
-WITH s AS (
+LOAD_CODED_STATEMENTS_SQL = f"""
   SELECT data AS DATA, panel AS PANEL, prg AS PRG, tipo AS TIPO, tipo_stm AS TIPO_STM,
          emittente AS EMITTENTE, orai_live AS ORAI_LIVE, durata_live AS DURATA_LIVE,
          CASE WHEN year * 100 + month >= 202205 THEN totale_emittenti END AS TOTALE_EMITTENTI,
@@ -173,7 +181,10 @@ WITH s AS (
   WHERE year * 100 + month BETWEEN 201810 AND 202212
     AND {REAL_DAY_SQL.format(c='data')} AND data BETWEEN '20181001' AND '20221231'
     AND tipo IN ('I', 'G') AND tipo_stm IN ('L', 'V')
-), d AS ({LOAD_DEVICE_CLASSES_SQL}), v AS ({LOAD_VIEWING_CLASSES_SQL})
+"""
+
+LOAD_STATEMENTS_SQL = f"""
+WITH s AS ({LOAD_CODED_STATEMENTS_SQL}), d AS ({LOAD_DEVICE_CLASSES_SQL}), v AS ({LOAD_VIEWING_CLASSES_SQL})
 SELECT s.DATA, s.PANEL, s.PRG, s.TIPO, s.TIPO_STM, s.EMITTENTE, s.ORAI_LIVE, s.DURATA_LIVE,
        s.TOTALE_EMITTENTI, s.CLASSIFICAZIONE_ASCOLTO, s.CLASSIFICAZIONE_DEVICE,
        d.DESCRIZIONE_CLASSIFICAZIONE_DEVICE, v.DESCRIZIONE_CLASSIFICAZIONE_ASCOLTO
