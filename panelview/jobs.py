@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelview.plans import audience, enrichment, flows, history, loaders, modeling, nightly, quality, stores
+from panelview.plans import audience, enrichment, estimates, flows, history, loaders, modeling, nightly, quality, stores
 from panelview.plans import panel as panel_plans
 from panelview.session import store_path
 from panelview.sources import files
@@ -207,6 +207,22 @@ def audience_by_demographic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audience.audience_by_demographic(_enriched(spark, tables_dir, "SESSO", "ETA11"))
 
 
+def audience_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly audience by channel, sex, age class and region with every subtotal."""
+    return audience.audience_cube(_enriched(spark, tables_dir, "SESSO", "ETA11", "REGIONE"))
+
+
+def audience_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly weighted minutes per channel with confidence bounds."""
+    return estimates.audience_confidence(_enriched(spark, tables_dir, "PANEL"))
+
+
+def panel_weight_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily weights brought to the month's totals by sex, age class and region, as if nobody were missing."""
+    people = estimates.members(Inputs(spark, tables_dir).panel())
+    return estimates.calibrate_weights(people, estimates.monthly_totals(people))
+
+
 def regional_channel_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly channel shares within each region."""
     return audience.regional_channel_share(_enriched(spark, tables_dir, "REGIONE"))

@@ -453,17 +453,44 @@ def reach_frequency(enriched: DataFrame) -> DataFrame:
 def cumulative_reach(enriched: DataFrame) -> DataFrame:
     """Distinct persons each channel reached from the first of the month up to each day.
 
-    Each person counts on the first day the channel reached them in the
-    month; the days of the month then add up those first reaches. The day
-    list is one row per day, joined by month.
+    Each person counts on the first day the channel reached them in the month. A
+    running sum over the days with any viewing adds those first reaches up.
     """
     first = with_year_month(reached(enriched)).groupBy("YEAR", "MONTH", "CANALE", "PANEL_PRG").agg(
         F.min("DATA").alias("FIRST_DAY")
     )
     new_per_day = first.groupBy("YEAR", "MONTH", "CANALE", "FIRST_DAY").agg(F.count(F.lit(1)).alias("NEW"))
+    month = ["YEAR", "MONTH", "CANALE"]
     days = with_year_month(enriched.select("DATA").distinct())
-    joined = days.join(new_per_day, ["YEAR", "MONTH"], "inner").where(F.col("FIRST_DAY") <= F.col("DATA"))
-    return joined.groupBy("DATA", "CANALE").agg(F.sum("NEW").alias("CUMULATIVE_PERSONS"))
+    grid = new_per_day.select(*month).distinct().join(days, ["YEAR", "MONTH"]).select(*month, "DATA", F.lit(0).alias("NEW"))
+    daily = new_per_day.withColumnRenamed("FIRST_DAY", "DATA").unionByName(grid).groupBy(*month, "DATA").agg(F.sum("NEW").alias("NEW"))
+    so_far = Window.partitionBy(*month).orderBy("DATA").rowsBetween(Window.unboundedPreceding, 0)
+    summed = daily.select("DATA", "CANALE", F.sum("NEW").over(so_far).alias("CUMULATIVE_PERSONS"))
+    return summed.where(F.col("CUMULATIVE_PERSONS") > 0)
+
+
+CUBE_DIMENSIONS = ("CANALE", "SESSO", "ETA11", "REGIONE")
+
+
+def audience_cube(enriched: DataFrame) -> DataFrame:
+    """Monthly persons, minutes and weighted minutes by channel, sex, age class and region, with all subtotals.
+
+    ``TOTALS`` names the dimensions that a row sums over, joined by commas (empty: none), which tells
+    them from codes that are null in the data. Persons are counted once in each row. Viewings are first
+    summed per person and dimensions, so only those sums are copied for the sixteen sets of dimensions.
+    """
+    keys = ["YEAR", "MONTH", *CUBE_DIMENSIONS]
+    people = with_year_month(enriched).groupBy(*keys, "PANEL_PRG").agg(
+        F.sum("DURATA_LIVE").alias("MINUTES"), F.sum("ASCOLTO_SPIEGATO").alias("WEIGHTED_MINUTES")
+    )
+    sets = [[*keys[:2], *(d for i, d in enumerate(CUBE_DIMENSIONS) if chosen >> i & 1)] for chosen in range(16)]
+    totals = F.concat_ws(",", *[F.when(F.grouping(d) == 1, F.lit(d)) for d in CUBE_DIMENSIONS])
+    return people.groupingSets(sets, *keys).agg(
+        totals.alias("TOTALS"),
+        F.countDistinct("PANEL_PRG").alias("PERSONS"),
+        F.sum("MINUTES").cast("bigint").alias("MINUTES"),
+        F.sum("WEIGHTED_MINUTES").alias("WEIGHTED_MINUTES"),
+    )
 
 
 def viewing_time_deciles(person_days: DataFrame) -> DataFrame:
@@ -716,3 +743,11 @@ SELECT DATA, CANALE, count(*) AS PERSON_MINUTES, count(*) FILTER (N > 1) AS SHAR
        CASE WHEN sum(W) <> 0 THEN coalesce(sum(W) FILTER (N > 1), 0) / sum(W) END AS SHARED_SHARE
 FROM COUNTED JOIN WEIGHTS USING (DATA, PANEL, PRG) GROUP BY DATA, CANALE
 """
+
+AUDIENCE_CUBE_SQL = on_enriched_sql("""
+SELECT CAST(substr(DATA, 1, 4) AS INTEGER) AS YEAR, CAST(substr(DATA, 5, 2) AS INTEGER) AS MONTH, CANALE, SESSO, ETA11, REGIONE,
+       concat_ws(',', CASE WHEN grouping(CANALE) = 1 THEN 'CANALE' END, CASE WHEN grouping(SESSO) = 1 THEN 'SESSO' END,
+                 CASE WHEN grouping(ETA11) = 1 THEN 'ETA11' END, CASE WHEN grouping(REGIONE) = 1 THEN 'REGIONE' END) AS TOTALS,
+       count(DISTINCT PANEL_PRG) AS PERSONS, CAST(sum(DURATA_LIVE) AS BIGINT) AS MINUTES, sum(ASCOLTO_SPIEGATO) AS WEIGHTED_MINUTES
+FROM E GROUP BY YEAR, MONTH, CUBE (CANALE, SESSO, ETA11, REGIONE)
+""")

@@ -18,16 +18,17 @@ from panelview.session import shared_folder
 def viewing_sessions(enriched: DataFrame) -> DataFrame:
     """Continuous sessions per person and channel, merging viewings that overlap or touch.
 
-    Identical intervals are first collapsed with their counts and minutes
-    (combined in each task before the shuffle), which makes the order by
-    (start, end) total; then a session opens whenever a start lies after the
-    latest end seen so far. One sort per (person, channel), no pairing.
+    Identical intervals are first collapsed with their counts and minutes, which
+    makes the order by (start, end) total; then a session opens whenever a start lies
+    after the latest end seen so far. Viewings are shuffled once, by person and
+    channel, and every step works on that partitioning.
     """
     v = enriched.where(
         F.col("PANEL_PRG").isNotNull() & F.col("CANALE").isNotNull() & F.col("INI_STM_ts").isNotNull()
         & F.col("END_STM_ts").isNotNull() & (F.col("DURATA_LIVE") >= 0)
     )
-    intervals = v.groupBy("PANEL_PRG", "CANALE", "INI_STM_ts", "END_STM_ts").agg(
+    dealt = v.select("PANEL_PRG", "CANALE", "INI_STM_ts", "END_STM_ts", "DURATA_LIVE").repartition("PANEL_PRG", "CANALE")
+    intervals = dealt.groupBy("PANEL_PRG", "CANALE", "INI_STM_ts", "END_STM_ts").agg(
         F.count(F.lit(1)).alias("N"), F.sum("DURATA_LIVE").cast("bigint").alias("M")
     )
     order = Window.partitionBy("PANEL_PRG", "CANALE").orderBy("INI_STM_ts", "END_STM_ts")

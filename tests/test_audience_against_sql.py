@@ -22,6 +22,7 @@ CASES = [
     (jobs.person_daily_viewing, a.PERSON_DAILY_VIEWING_ONLY_SQL),
     (jobs.daily_viewing_time, a.DAILY_VIEWING_TIME_SQL),
     (jobs.audience_by_demographic, a.AUDIENCE_BY_DEMOGRAPHIC_SQL),
+    (jobs.audience_cube, a.AUDIENCE_CUBE_SQL),
     (jobs.regional_channel_share, a.REGIONAL_CHANNEL_SHARE_SQL),
     (jobs.household_daily_viewing, a.HOUSEHOLD_DAILY_VIEWING_SQL),
     (jobs.timeshift_share, a.TIMESHIFT_SHARE_SQL),
