@@ -20,6 +20,8 @@ from panelview.llm.storage import stored
 
 BITS_PER_KEY = 8
 HASHES = 4
+# A filter takes a byte a rule, and every task holds it. More rules than this are joined instead.
+MOST_RULES = 100_000_000
 
 
 def with_host_and_path(pages: DataFrame, url: str = "url") -> DataFrame:
@@ -97,6 +99,15 @@ class Cascade:
         return answer
 
 
+def joined_verdicts(seen: DataFrame, keys: DataFrame, candidates: Column, otherwise: str) -> DataFrame:
+    """What the filters say, for rules too many to hand to every task: each host and path meets its rules in a join."""
+    rules = keys.groupBy("key").agg(F.min(F.when(F.col("verdict") == "block", 0).otherwise(1)).alias("allowed"))
+    addresses = seen.select("host", "path").distinct().select("host", "path", F.posexplode(candidates).alias("place", "key"))
+    best = addresses.join(rules, "key").groupBy("host", "path").agg(F.min(F.struct("place", "key", "allowed")).alias("best"))
+    verdict = F.when(F.col("best").isNull(), otherwise).when(F.col("best.allowed") == 0, "block").otherwise("allow")
+    return seen.drop("rule", "verdict").join(best, ["host", "path"], "left").withColumns({"rule": F.col("best.key"), "verdict": verdict})
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow", url: str = "url") -> DataFrame:
     """``pages`` with host, path, rule and verdict.
 
@@ -120,11 +131,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow", url
     if not lengths:
         return seen.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(otherwise)})
     candidates = candidate_keys(F.col("host"), F.col("path"), lengths)
+    columns = [F.col(c) for c in seen.columns if c not in ("rule", "verdict")]
+    if keys.count() > MOST_RULES:
+        return joined_verdicts(seen, keys, candidates, otherwise).select(*columns, "rule", "verdict")
     universe = stored(seen.select("host", "path").distinct().select(F.explode(candidates).alias("key")).distinct(), "url-keys")
     listed = Cascade(keys.select("key"), universe)
     blocked = Cascade(keys.where("verdict = 'block'").select("key"), universe)
     bound = blocked.bound(listed.bound(seen.withColumn("_keys", candidates), "_listed"), "_blocked")
     judged = bound.withColumn("rule", F.get(F.filter("_keys", lambda k: listed.holds(k, "_listed")), F.lit(0)))
     verdict = F.when(F.col("rule").isNull(), otherwise).when(blocked.holds(F.col("rule"), "_blocked"), "block").otherwise("allow")
-    columns = [F.col(c) for c in seen.columns if c not in ("rule", "verdict")]
     return judged.select(*columns, "rule", verdict.alias("verdict"))

@@ -141,3 +141,15 @@ def test_archive_paths_are_those_of_spark(spark):
     assert archives.qualified(spark, "file:///some/folder") == "file:/some/folder"
     assert archives.arrow_uri("s3a://bucket/folder") == "s3://bucket/folder"
     assert archives.arrow_uri("hdfs://host:8020/folder") == "hdfs://host:8020/folder"
+
+
+def test_joined_rules_say_what_the_filters_say(spark, monkeypatch):
+    rules = [("com", "/", "allow"), ("shop.com", "/en/", "block"), ("shop.com", "/en/", "allow"), ("www.shop.com", "/en", "allow"), ("net", "", "block")]
+    urls = ["https://www.shop.com/en/1", "http://a.shop.com/en/?q", "http://a.shop.com/en/?q", "http://x.net", "http://org/", None, "http://shop.com"]
+    pages = spark.createDataFrame([(i, u, "old") for i, u in enumerate(urls)], "page_id int, url string, verdict string")
+    listed = spark.createDataFrame(rules, "host string, path string, verdict string")
+    filtered = url_filter.judge_urls(pages, listed)
+    monkeypatch.setattr(url_filter, "MOST_RULES", 0)
+    joined = url_filter.judge_urls(pages, listed)
+    assert joined.columns == filtered.columns
+    assert sorted(map(tuple, joined.collect()), key=str) == sorted(map(tuple, filtered.collect()), key=str)
