@@ -14,7 +14,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelview.plans import audience, enrichment, estimates, flows, history, loaders, modeling, nightly, quality, stores
+from panelview.plans import (
+    audience,
+    enrichment,
+    erasure,
+    estimates,
+    flows,
+    history,
+    loaders,
+    modeling,
+    names,
+    nightly,
+    quality,
+    recovery,
+    stores,
+    summaries,
+    trial,
+)
 from panelview.plans import panel as panel_plans
 from panelview.session import store_path
 from panelview.sources import files
@@ -27,7 +43,7 @@ from panelview.sources.layouts import (
     STATEMENT_DATA_COLUMNS,
     TRIAL_START,
 )
-from panelview.sources.tables import TRIAL_STATEMENTS, Feeds, read_table
+from panelview.sources.tables import TRIAL_STATEMENTS, VIEWING_STATEMENTS, Feeds, read_table
 
 
 class Inputs:
@@ -112,6 +128,12 @@ def enrich_from_files(spark: SparkSession, folder: str, start: dt.date = FEED_ST
     return enrichment.enrich_viewing(panel, statements, loaders.load_channels(registries, start, end), mapping)
 
 
+def recover_lost_viewing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Viewing on days without a panel row, enriched with the person's row of up to a week before."""
+    inputs = Inputs(spark, tables_dir)
+    return recovery.recover_lost_viewing(inputs.panel(), inputs.statements(), inputs.channels(), inputs.mapping())
+
+
 def join_panel_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Panel person-days with their statements, non-viewers kept."""
     inputs = Inputs(spark, tables_dir)
@@ -314,6 +336,11 @@ def panel_membership_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return panel_plans.panel_membership_spells(Inputs(spark, tables_dir).panel())
 
 
+def panel_tenure_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of individuals still in the panel after each number of days."""
+    return panel_plans.panel_tenure_survival(Inputs(spark, tables_dir).panel())
+
+
 def panel_daily_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily persons and represented population by person type."""
     return panel_plans.panel_daily_universe(Inputs(spark, tables_dir).panel())
@@ -399,6 +426,13 @@ def channel_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.channel_name_conflicts(loaders.registry_lines_in_range(lines, FEED_START, FEED_END))
 
 
+def channel_name_matches(spark: SparkSession, tables_dir: str, percent: int = 15) -> DataFrame:
+    """Codes whose channel names are equal or nearly so."""
+    inputs = Inputs(spark, tables_dir)
+    parsed = loaders.registry_lines_in_range(inputs.feeds.registry_lines, FEED_START, FEED_END)
+    return names.channel_name_matches(names.channel_entries(parsed, inputs.mapping()), percent)
+
+
 def overlapping_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overlapping statement pairs of one person on one day."""
     inputs = Inputs(spark, tables_dir)
@@ -446,6 +480,24 @@ def enriched_viewing_build(spark: SparkSession, tables_dir: str, start: dt.date
     return stores.read_monthly_table(spark, table, enrichment.ENRICHED_SCHEMA)
 
 
+def erase_departed_households(spark: SparkSession, tables_dir: str, run_day: dt.date = FEED_END, months_kept: int = 24,
+                              store_root: str | None = None) -> DataFrame:
+    """Erase viewing of households long gone from a stored table (built on the first run) and return the log."""
+    inputs = Inputs(spark, tables_dir)
+    table = store_path(spark, "household_viewing", tables_dir, store_root)
+    scope = stores.scope_of(tables_dir, FEED_START, FEED_END)
+    if not stores.CommitLog(spark, table).finished(scope):
+        stores.build_monthly_table(spark, table, scope, FEED_START, FEED_END, lambda: inputs.enriched(carry=("PANEL",)))
+    return erasure.erase_departed(spark, table, inputs.panel(), run_day, months_kept)
+
+
+def stored_reach_summaries(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Summarise the days not stored yet; return quarterly reach per channel as the stored summaries tell it."""
+    table = store_path(spark, "reach_summaries", tables_dir, store_root)
+    summaries.store_new_days(spark, table, _enriched(spark, tables_dir))
+    return summaries.quarterly_reach(summaries.read_summaries(spark, table))
+
+
 def nightly_enrichment_run(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Take in whatever landed since the last run, bring the stored viewing up to date and return the run log."""
     feeds = Inputs(spark, tables_dir).feeds
@@ -471,14 +523,20 @@ def panel_member_history(spark: SparkSession, tables_dir: str, store_root: str |
     return stores.history_output(history)
 
 
+def meter_trial_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes per month by what the regular feed and the meter trial record at the same time."""
+    feeds = [read_table(spark, tables_dir, t) for t in (VIEWING_STATEMENTS, TRIAL_STATEMENTS)]
+    return trial.meter_trial_comparison(*[loaders.load_coded_statements(f, TRIAL_START, FEED_END) for f in feeds])
+
+
 def viewer_age_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Age-class predictions from the monthly channel mix of the meter trial, with held-out persons marked."""
     inputs = Inputs(spark, tables_dir)
     span = TRIAL_START, FEED_END
-    trial = loaders.load_statements(read_table(spark, tables_dir, TRIAL_STATEMENTS), inputs.feeds.viewing_classes,
+    tried = loaders.load_statements(read_table(spark, tables_dir, TRIAL_STATEMENTS), inputs.feeds.viewing_classes,
                                     inputs.feeds.device_classes, *span)
     panel = loaders.load_panel(inputs.feeds.panel, *span)
-    viewing = enrichment.enrich_viewing(panel, trial, inputs.channels(), inputs.mapping(), carry=("ETA11",))
+    viewing = enrichment.enrich_viewing(panel, tried, inputs.channels(), inputs.mapping(), carry=("ETA11",))
     return modeling.viewer_age_model(viewing)
 
 

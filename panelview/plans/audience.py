@@ -521,13 +521,17 @@ def approx_viewing_time_quantiles(person_days: DataFrame, accuracy: int = 10_000
     return agg.select("DATA", "VIEWERS", F.col("Q")[0].alias("P50"), F.col("Q")[1].alias("P90"))
 
 
-def approx_channel_monthly_reach(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate monthly distinct viewers per channel from mergeable sketches (HyperLogLog++)."""
+def approx_channel_monthly_reach(enriched: DataFrame, log_size: int = 14) -> DataFrame:
+    """Approximate monthly distinct viewers per channel from mergeable sketches (theta).
+
+    A sketch keeps up to 2^``log_size`` hashes. Audiences below that are counted exactly, where a
+    sketch of registers could miss one of ten viewers; larger ones have a standard error of 0.8 %.
+    """
     rows = with_year_month(
         enriched.where(F.col("CANALE").isNotNull() & F.col("PANEL_PRG").isNotNull() & (F.col("DURATA_LIVE") > 0))
     )
     return rows.groupBy("YEAR", "MONTH", "CANALE").agg(
-        F.approx_count_distinct("PANEL_PRG", rsd).cast("double").alias("APPROX_PERSONS")
+        F.theta_sketch_estimate(F.theta_sketch_agg("PANEL_PRG", log_size)).cast("double").alias("APPROX_PERSONS")
     )
 
 

@@ -87,6 +87,30 @@ def panel_membership_spells(panel: DataFrame) -> DataFrame:
     ).drop("RUN")
 
 
+def panel_tenure_survival(panel: DataFrame, margin: int = 7) -> DataFrame:
+    """Share of individuals still in the panel after each number of days, members who have not left allowed for.
+
+    Whoever was last seen within ``margin`` days of the panel's end has not left yet.
+    Those present within ``margin`` days of its start joined at an unknown time before and
+    form a curve of their own (``FROM_START``). Persons are counted per tenure first, so the
+    running steps see one row per curve and number of days.
+    """
+    people = person_ranges(panel.where(F.col("TIPO") == "I"))
+    span = people.agg(F.min("FIRST").alias("start"), F.max("LAST").alias("end")).first()
+    tenures = people.groupBy(
+        (F.col("FIRST") <= F.date_add(F.lit(span["start"]), margin)).alias("FROM_START"),
+        (F.datediff("LAST", "FIRST") + 1).alias("TENURE_DAYS"),
+    ).agg(
+        F.count_if(F.col("LAST") < F.date_sub(F.lit(span["end"]), margin)).alias("LEAVERS"),
+        F.count_if(F.col("LAST") >= F.date_sub(F.lit(span["end"]), margin)).alias("UNFINISHED"),
+    )
+    curve = Window.partitionBy("FROM_START")
+    longest_first = curve.orderBy(F.col("TENURE_DAYS").desc())
+    at_risk = tenures.withColumn("AT_RISK", F.sum(F.col("LEAVERS") + F.col("UNFINISHED")).over(longest_first))
+    staying = F.product(1 - F.col("LEAVERS") / F.col("AT_RISK")).over(curve.orderBy("TENURE_DAYS"))
+    return at_risk.select("FROM_START", "TENURE_DAYS", "AT_RISK", "LEAVERS", "UNFINISHED", staying.alias("STAYING"))
+
+
 def panel_daily_universe(panel: DataFrame) -> DataFrame:
     """Per day and person type: distinct persons and the sum of their day weights."""
     persons = (
@@ -158,6 +182,17 @@ SELECT PANEL, PRG, min(D) AS FIRST_DAY, max(D) AS LAST_DAY, CAST(count(*) AS INT
 FROM K GROUP BY PANEL, PRG, RUN
 """
 
+PANEL_TENURE_SURVIVAL_SQL = f"""WITH P AS (SELECT * FROM ({LOAD_PANEL_SQL}) WHERE TIPO = 'I' AND PANEL IS NOT NULL AND PRG IS NOT NULL),
+R AS (SELECT PANEL, PRG, min(strptime(DATA, '%Y%m%d')::DATE) AS F, max(strptime(DATA, '%Y%m%d')::DATE) AS L FROM P GROUP BY ALL),
+T AS (SELECT F <= (SELECT min(F) FROM R) + 7 AS FROM_START, CAST(L - F + 1 AS INTEGER) AS TENURE_DAYS,
+             L < (SELECT max(L) FROM R) - 7 AS GONE FROM R),
+N AS (SELECT FROM_START, TENURE_DAYS, count(*) FILTER (GONE) AS LEAVERS, count(*) FILTER (NOT GONE) AS UNFINISHED FROM T GROUP BY ALL),
+K AS (SELECT *, (SELECT count(*) FROM T WHERE T.FROM_START = N.FROM_START AND T.TENURE_DAYS >= N.TENURE_DAYS) AS AT_RISK FROM N)
+SELECT FROM_START, TENURE_DAYS, AT_RISK, LEAVERS, UNFINISHED,
+       product(1 - LEAVERS / AT_RISK) OVER (PARTITION BY FROM_START ORDER BY TENURE_DAYS) AS STAYING
+FROM K
+"""
+
 PANEL_DAILY_UNIVERSE_SQL = f"""WITH P AS ({LOAD_PANEL_SQL})
 SELECT DATA, TIPO, count(*) AS PERSONS, sum(W) AS WEIGHT_SUM
 FROM (SELECT DATA, TIPO, PANEL, PRG, max(TRY_CAST(FAT_EXP AS DOUBLE)) AS W FROM P

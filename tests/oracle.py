@@ -11,6 +11,7 @@ import duckdb
 FEED_TABLES = (
     "panel_days", "viewing_statements", "viewing_class_days", "device_class_days",
     "channel_registry_lines", "channel_overrides",
+    "trial_statements",
 )
 
 
