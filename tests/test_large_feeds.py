@@ -11,3 +11,9 @@ def test_panel_is_never_gathered_to_be_broadcast(spark):
         plan = job(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
         joins = [line for line in plan.splitlines() if "Join" in line and "PRG#" in line.split("], [")[0]]
         assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_cube_copies_sums_not_persons(spark):
+    plan = jobs.audience_cube(spark, tables_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    copied = [line for line in plan.splitlines() if "Expand" in line or "Generate" in line]
+    assert copied and not any("PANEL_PRG" in line for line in copied)

@@ -33,6 +33,7 @@ def tables(spark, tmp_path_factory):
                               at | {"line_no": 3, "codice": "2", "descrizione": "Computer"}],
         "channel_registry_lines": [{"root": r, "year": y, "month": m, "line_no": 1, "line": "0001Channel One"} for r in ("national", "local", "circuit") for y, m in MONTHS],
         "channel_overrides": [{"code": "7", "canale": "Seven"}],
+        "trial_statements": [],
     }
     for name in FEED_TABLES:
         schema = spark.read.parquet(f"{tables_dir('sf0.001')}/{name}.parquet").schema
