@@ -118,11 +118,13 @@ def channel_audience_forecast(daily: DataFrame, horizon: int = 7, half_life: flo
     ``daily`` has ``DATA``, ``CANALE`` and ``WEIGHTED_MINUTES``. The forecast
     of a day is the mean of the same weekday over the channel's whole history,
     from its first day on (days without viewing count as 0). A week counts half
-    as much as one ``half_life`` weeks later.
+    as much as one ``half_life`` weeks later. The daily sums are kept in a checkpoint, since
+    every step reads them.
     """
+    shared_folder(daily.sparkSession)
     named = daily.where(F.col("CANALE").isNotNull()).select(
         F.to_date("DATA", "yyyyMMdd").alias("D"), "CANALE", F.coalesce("WEIGHTED_MINUTES", F.lit(0.0)).alias("W")
-    )
+    ).checkpoint()
     last = named.agg(F.max("D")).first()[0]
     if last is None:
         return named.select(F.lit(None).cast("string").alias("DATA"), "CANALE",

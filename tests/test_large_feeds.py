@@ -17,3 +17,8 @@ def test_cube_copies_sums_not_persons(spark):
     plan = jobs.audience_cube(spark, tables_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     copied = [line for line in plan.splitlines() if "Expand" in line or "Generate" in line]
     assert copied and not any("PANEL_PRG" in line for line in copied)
+
+
+def test_forecast_reads_the_feeds_once(spark):
+    plan = jobs.channel_audience_forecast(spark, tables_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "parquet" not in plan
