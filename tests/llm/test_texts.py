@@ -288,13 +288,28 @@ def test_copies_are_found_whatever_else_shares_their_lines(spark):
     assert found >= 0.95 * 60
 
 
-def test_busy_leaf_is_split_by_further_words(spark, monkeypatch):
-    monkeypatch.setattr(templates, "LEAF_LINES", 50)
-    rows = [(1, i, f"a b c d {WORDS[i % 15]} {i} x y z w") for i in range(600)] + [(2, -i, f"a b {i}") for i in range(1, 9)]
+def test_busy_leaf_is_split_by_further_words(spark):
+    """The lines of a busy leaf find their templates by the words they share, and get the same ones as in a small leaf."""
+    rows = [(1, i, f"a b c d {WORDS[i % 15]} {i} x y z w") for i in range(12_000)] + [(2, -i, f"a b {i}") for i in range(1, 9)]
     lines = spark.createDataFrame(rows, "leaf long, line long, words string")
-    split = templates.split_leaves(lines, spark.createDataFrame([(1,)], "leaf long"), 4)
-    sizes = {r.leaf: r["count"] for r in split.groupBy("leaf").count().collect()}
-    assert sum(sizes.values()) == len(rows) and sizes[2] == 8 and len(sizes) > 15 and max(sizes.values()) <= 50
+    merged = {r.line: r.template for r in templates.merged_templates(lines, 0.8).collect()}
+    assert merged == {i: 0 for i in range(1, 12_000)}
+
+
+def test_leaf_compares_as_if_with_every_template():
+    rng = np.random.default_rng(5)
+    for words in (1, 3, 4, 5, 6, 9, 14, 25):
+        leaf, plain = templates.Leaf(words, 4, 0.8), []
+        for line in range(400):
+            text = ["a", "b", "c", "d", *rng.choice(["x", "y", "z", templates.WILDCARD], 25, p=[0.6, 0.2, 0.1, 0.1])][:words]
+            agreed = [sum(x == y for x, y in zip(known, text)) / words for known, _ in plain]
+            if agreed and max(agreed) >= 0.8:
+                known, name = plain[agreed.index(max(agreed))]
+                known[:] = [x if x == y else templates.WILDCARD for x, y in zip(known, text)]
+            else:
+                name = line
+                plain.append((text, line))
+            assert leaf.template(line, text) == name
 
 
 def test_columns_named_like_inner_ones_stay(spark):
