@@ -21,6 +21,7 @@ from panelview.plans.loaders import LOAD_PANEL_SQL, LOAD_STATEMENTS_SQL, REGISTR
 from panelview.sources.layouts import DEFAULT_PERSON_TYPES, FEED_END, FEED_START, STATEMENT_TYPES
 
 LINE = ["src_file", "line_no"]
+PERSON_DAY = ["data", "panel", "prg"]
 
 
 def first_reason(*checks: tuple[str, object]):
@@ -35,6 +36,18 @@ def distinct_lines(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(LINE)
 
 
+def distinct_lines_by_person_day(feed: DataFrame) -> DataFrame:
+    """Distinct lines, with those of a person-day in one task.
+
+    Copies of a line have the same person-day, so one shuffle and one sort serve both
+    the removal of copies and whatever is done with person-days after it.
+    """
+    along = Window.partitionBy(*PERSON_DAY).orderBy(*LINE)
+    before = {f"_{c}": F.lag(c).over(along) for c in LINE}
+    copy = F.col("_src_file").eqNullSafe(F.col("src_file")) & F.col("_line_no").eqNullSafe(F.col("line_no"))
+    return feed.repartition(*PERSON_DAY).withColumns(before).where(~copy).drop(*before)
+
+
 def statement_checks(statement_feed: DataFrame, panel: DataFrame, start: dt.date = FEED_START,
                      end: dt.date = FEED_END, types: Sequence[str] = DEFAULT_PERSON_TYPES) -> DataFrame:
     """Every distinct statement line with the first reason the enrichment would drop it (null: kept).
@@ -42,12 +55,10 @@ def statement_checks(statement_feed: DataFrame, panel: DataFrame, start: dt.date
     ``panel`` is the loaded panel of the same range; only its distinct
     person-days meet the lines, so repeated panel rows cannot multiply lines.
     """
-    lines = distinct_lines(statement_feed)
-    person_days = panel.select(
-        F.col("DATA").alias("data"), F.col("PANEL").alias("panel"), F.col("PRG").alias("prg"),
-        F.lit(True).alias("_in_panel"),
-    ).distinct()
-    checked = lines.join(person_days, ["data", "panel", "prg"], "left")
+    lines = distinct_lines_by_person_day(statement_feed)
+    person_days = panel.select(F.col("DATA").alias("data"), F.col("PANEL").alias("panel"), F.col("PRG").alias("prg"))
+    person_days = person_days.distinct().withColumn("_in_panel", F.lit(True)).hint("merge")
+    checked = lines.join(person_days, PERSON_DAY, "left")
     reason = first_reason(
         ("outside_range", ~in_file_months(start, end)),
         ("bad_day", ~F.coalesce(day_in_range("data", start, end), F.lit(False))),
