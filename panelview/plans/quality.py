@@ -93,12 +93,17 @@ def panel_checks(panel_feed: DataFrame) -> DataFrame:
 
 
 def duplicate_statements(statement_feed: DataFrame, data_columns: Sequence[str]) -> DataFrame:
-    """Groups of statement rows equal in every data column, with their row and distinct-line counts."""
-    groups = statement_feed.groupBy(*data_columns).agg(
+    """Groups of statement rows equal in every data column, with their row and distinct-line counts.
+
+    Rows are shuffled once, by person-day, which those of a group share. One sort
+    then finds the rows that have an equal one, and only they are counted.
+    """
+    alike = F.count(F.lit(1)).over(Window.partitionBy(*data_columns))
+    repeated = statement_feed.select(*data_columns, *LINE).repartition(*PERSON_DAY).withColumn("_alike", alike).where(F.col("_alike") > 1)
+    return repeated.groupBy(*data_columns).agg(
         F.count(F.lit(1)).alias("ROWS"),
         F.countDistinct("src_file", "line_no").alias("LINES"),
     )
-    return groups.where(F.col("ROWS") >= 2)
 
 
 def late_statements(statement_feed: DataFrame) -> DataFrame:

@@ -23,3 +23,10 @@ def test_statements_are_shuffled_once_and_copies_go(spark):
     found = sorted((r["src_file"], r["line_no"], r["DROP_REASON"]) for r in checked.collect())
     assert found == [("a", 2, None), ("a", 3, None), ("a", 4, "no_panel"), ("a", 5, "no_panel"), ("b", 2, None)]
     assert shuffles(checked) == 2  # One of the lines, one of the panel's person-days.
+
+
+def test_equal_statements_are_counted_after_one_shuffle(spark):
+    rows = [statement(2), statement(2), statement(3), statement(4, "6"), statement(5, panel=None), statement(6, panel=None)]
+    groups = quality.duplicate_statements(spark.createDataFrame(rows, STATEMENT), STATEMENT_DATA_COLUMNS)
+    assert sorted((r["panel"] or "", r["ROWS"], r["LINES"]) for r in groups.collect()) == [("", 2, 2), ("1", 3, 2)]
+    assert shuffles(groups) == 1
