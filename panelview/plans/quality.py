@@ -73,21 +73,20 @@ def statement_checks(statement_feed: DataFrame, panel: DataFrame, start: dt.date
 def panel_checks(panel_feed: DataFrame) -> DataFrame:
     """Every distinct panel line with its first issue: bad day, person type, weight or a repeated person-day.
 
-    Lines per person-day are counted with an aggregation (combined in each
-    task before the shuffle) and joined back, so a person-day listed on very
-    many lines is split across tasks rather than sorted in one window.
+    A person-day is repeated when a line of it has a neighbour in the order of
+    files and lines, which takes no more than the sort that also removes copies.
     """
-    lines = distinct_lines(panel_feed)
+    lines = distinct_lines_by_person_day(panel_feed)
     weight = F.coalesce("fat_exp", "fat_dot_exp")
-    keys = ["data", "panel", "prg"]
-    keyed = lines.where(F.col("data").isNotNull() & F.col("panel").isNotNull() & F.col("prg").isNotNull())
-    repeated = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_lines")).where(F.col("_lines") > 1)
-    flagged = lines.join(repeated.select(*keys, F.lit(True).alias("_repeated")), keys, "left")
+    along = Window.partitionBy(*PERSON_DAY).orderBy(*LINE)
+    neighbour = F.coalesce(F.lag("line_no").over(along), F.lead("line_no").over(along))
+    whole = F.col("data").isNotNull() & F.col("panel").isNotNull() & F.col("prg").isNotNull()
+    flagged = lines.withColumn("_repeated", whole & neighbour.isNotNull())
     issue = first_reason(
         ("bad_day", ~is_real_day("data")),
         ("person_type", ~F.coalesce(F.col("tipo").isin(list(DEFAULT_PERSON_TYPES)), F.lit(False))),
         ("bad_weight", parse_weight(weight).isNull()),
-        ("repeated_person_day", F.col("_repeated").isNotNull()),
+        ("repeated_person_day", F.col("_repeated")),
     )
     return flagged.select(*panel_feed.columns, issue.alias("ISSUE"))
 

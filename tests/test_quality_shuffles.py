@@ -30,3 +30,13 @@ def test_equal_statements_are_counted_after_one_shuffle(spark):
     groups = quality.duplicate_statements(spark.createDataFrame(rows, STATEMENT), STATEMENT_DATA_COLUMNS)
     assert sorted((r["panel"] or "", r["ROWS"], r["LINES"]) for r in groups.collect()) == [("", 2, 2), ("1", 3, 2)]
     assert shuffles(groups) == 1
+
+
+def test_panel_lines_are_shuffled_once_and_repeats_flagged(spark):
+    columns = ["data", "panel", "prg", "tipo", "fat_exp", "fat_dot_exp", "src_file", "line_no"]
+    rows = [("20221205", p, "01", "I", "2.5", None, "a", n) for p, n in [("1", 2), ("1", 2), ("2", 3), ("2", 4), (None, 5), (None, 6)]]
+    schema = ", ".join(f"{c} {'long' if c == 'line_no' else 'string'}" for c in columns)
+    checked = quality.panel_checks(spark.createDataFrame(rows, schema))
+    assert sorted((r["line_no"], r["ISSUE"]) for r in checked.collect()) == [
+        (2, None), (3, "repeated_person_day"), (4, "repeated_person_day"), (5, None), (6, None)]
+    assert shuffles(checked) == 1
