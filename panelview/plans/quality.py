@@ -18,6 +18,7 @@ from panelview.functions.measures import parse_weight
 from panelview.operators.filters import in_file_months
 from panelview.plans.enrichment import REAL_DAY_SQL, minutes_sql, start_sql
 from panelview.plans.loaders import LOAD_PANEL_SQL, LOAD_STATEMENTS_SQL, REGISTRY_LINES_PARSED_SQL
+from panelview.session import shared_folder
 from panelview.sources.layouts import DEFAULT_PERSON_TYPES, FEED_END, FEED_START, STATEMENT_TYPES
 
 LINE = ["src_file", "line_no"]
@@ -190,8 +191,10 @@ def overlapping_statements(accepted_times: DataFrame) -> DataFrame:
     ``INI_STM_ts``, ``END_STM_ts`` and ``DURATA_LIVE``. Lines are first cut
     into clusters of transitively overlapping intervals (a sort per
     person-day); only clusters of two or more lines are paired, so
-    non-overlapping viewing never produces candidate pairs.
+    non-overlapping viewing never produces candidate pairs. Those lines are
+    kept in a checkpoint, since both sides of the pairs need them.
     """
+    shared_folder(accepted_times.sparkSession)
     day = ["data", "panel", "prg"]
     v = accepted_times.where(F.col("INI_STM_ts").isNotNull() & (F.col("DURATA_LIVE") > 0))
     order = Window.partitionBy(*day).orderBy("INI_STM_ts", "END_STM_ts", *LINE)
@@ -203,7 +206,7 @@ def overlapping_statements(accepted_times: DataFrame) -> DataFrame:
     sizes = F.count(F.lit(1)).over(Window.partitionBy(*day, "CLUSTER"))
     shared = clustered.withColumn("_size", sizes).where(F.col("_size") > 1).select(
         *day, "CLUSTER", *LINE, "INI_STM_ts", "END_STM_ts"
-    )
+    ).checkpoint()
     a = shared.select(*day, "CLUSTER", *[F.col(c).alias(f"{c}_a") for c in (*LINE, "INI_STM_ts", "END_STM_ts")])
     b = shared.select(*day, "CLUSTER", *[F.col(c).alias(f"{c}_b") for c in (*LINE, "INI_STM_ts", "END_STM_ts")])
     pairs = a.join(b, [*day, "CLUSTER"]).where(
