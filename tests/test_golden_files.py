@@ -183,3 +183,13 @@ def test_landed_statements_can_be_traced_to_file_and_line(spark, feeds, tmp_path
     late = next(r for r in rows if (r.src_file, r.line_no) == (may, 9))
     assert (late.year, late.month, late.emittente, late.durata_live, late.classificazione_device) == (2022, 5, "0001", None, "1")
     assert all(r.classificazione_device is None for r in rows if r.src_file == april)
+
+
+def test_text_of_files_is_not_shuffled(spark, tmp_path):
+    folder = tmp_path / "year=2022" / "month=04"
+    folder.mkdir(parents=True)
+    (folder / "a.txt").write_text("DATA|PANEL\n20220401|1\n20220402|2\n")
+    rows = files.read_monthly_feed(spark, str(tmp_path))
+    assert sorted((r["panel"], r["line_no"]) for r in rows.collect()) == [("1", 2), ("2", 3)]
+    # The size of files is unknown before they are read, so the plan itself has to ask for it.
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("strategy=broadcast") >= 2
