@@ -193,3 +193,21 @@ def test_text_of_files_is_not_shuffled(spark, tmp_path):
     assert sorted((r["panel"], r["line_no"]) for r in rows.collect()) == [("1", 2), ("2", 3)]
     # The size of files is unknown before they are read, so the plan itself has to ask for it.
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("strategy=broadcast") >= 2
+
+
+def test_filters_do_not_parse_a_line_again(spark, feeds):
+    """However often filters use the columns of a feed, its lines are parsed in one place of the plan."""
+    day = dt.date(2022, 4, 1), dt.date(2022, 5, 31)
+    panel = loaders.load_panel(files.read_monthly_feed(spark, f"{feeds}/panel", *day), *day, check_months=False)
+    plan = panel._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_csv") == 1
+
+
+def test_month_without_records_fails(spark, tmp_path):
+    folder = tmp_path / "year=2022/month=04"
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_text("DATA|PANEL\n\n")
+    day = dt.date(2022, 4, 1), dt.date(2022, 4, 30)
+    assert files.read_monthly_feed(spark, str(tmp_path), *day).count() == 0
+    with pytest.raises(FileNotFoundError, match="year=2022/month=04"):
+        files.read_monthly_feed(spark, str(tmp_path), *day, every_month=True)
