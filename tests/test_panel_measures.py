@@ -41,3 +41,6 @@ def test_minutes_across_midnight_and_between_viewings(spark):
     """)
     got = {(f"{r.MINUTE:%d %H:%M}", r.AUDIENCE, r.VIEWINGS) for r in minute_audience(viewing).collect()}
     assert got == {("01 23:59", 0.1, 1), ("02 00:00", 0.3, 2), ("02 00:03", 5.0, 1)}
+    # One shuffle of viewings; their starts and ends are never shuffled.
+    plan = minute_audience(viewing)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
